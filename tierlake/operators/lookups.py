@@ -1,0 +1,24 @@
+"""Joining against lookup tables.
+
+A lookup is broadcast only after its size is checked; past the bound the
+join falls back to a shuffle join and Spark chooses the strategy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """df marked for broadcast when it holds at most max_rows rows.
+
+    The check reads at most max_rows + 1 rows, so it stays cheap on a big
+    table.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
