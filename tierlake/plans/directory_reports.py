@@ -346,3 +346,27 @@ def approx_cities_per_country(spark: SparkSession, root: str) -> DataFrame:
 def approx_breweries_per_week(spark: SparkSession, root: str) -> DataFrame:
     df = _snap(spark, root).select("snapshot_date", "brewery_id")
     return sketches.approx_distinct(df, ["snapshot_date"], "brewery_id", "approx_breweries")
+
+
+# --- brewery type classifier ---------------------------------------------------------------
+
+
+def predicted_types(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predict the type of the latest snapshot's rows whose type is missing
+    or unknown. The model trains on labelled rows of breweries outside a
+    held-out fifth, is saved, and its accuracy on the held-out breweries'
+    labelled latest rows is logged."""
+    from tierlake.operators import classify
+
+    df = _snap(spark, root)
+    known = small_side(tables.brewery_types(spark, root).select(F.col("brewery_type").alias("label_type")))
+    labelled = df.withColumn("label_type", type_key("brewery_type")).join(known, "label_type", "left_semi")
+    model = classify.train(labelled.where(~classify.held_out()))
+    model.write().overwrite().save(model_path or new_area(spark, "type_model"))
+    latest_day = df.select(F.max("snapshot_date")).scalar()
+    test = labelled.where(classify.held_out() & (F.col("snapshot_date") == latest_day))
+    log.info("held-out accuracy of the type model: %.3f", classify.accuracy(classify.predict(model, test)))
+    unlabelled = snap.latest_rows(df).withColumn("_t", type_key("brewery_type")).join(
+        known.withColumnRenamed("label_type", "_t"), "_t", "left_anti"
+    )
+    return classify.predict(model, unlabelled).select("record_id", "predicted_type")
