@@ -103,7 +103,20 @@ def data_files(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     return len(spark.read.format(fmt).load(path).inputFiles())
 
 
-def read_layer(spark: SparkSession, path: str, fmt: str, ignore_corrupt: bool = False) -> DataFrame:
-    """Open a layer by format: 'parquet', 'json' (JSON Lines) or 'text'."""
+def read_layer(
+    spark: SparkSession,
+    path: str,
+    fmt: str,
+    ignore_corrupt: bool = False,
+    schema: T.StructType | str | None = None,
+) -> DataFrame:
+    """Open a layer by format: 'parquet', 'json' (JSON Lines) or 'text'.
+
+    With ignore_corrupt, files that cannot be read are skipped and the rest
+    are read. Pass the layer's schema then, so inference never depends on
+    which file it samples.
+    """
     reader = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.format(fmt).load(path)
