@@ -162,14 +162,22 @@ class FeedCut:
 
 def explode_records(responses: DataFrame, body: str = "body") -> DataFrame:
     """One row per element of each JSON-array body: the response's other
-    columns (except the body), pos, brewery_id and record."""
+    columns (except the body), pos, brewery_id and record.
+
+    record keeps an object or array element as the feed wrote it (key order,
+    nulls, and 0.0 as a float); scalar elements are written as JSON.
+    """
     keep = [c for c in responses.columns if c != body]
+    texts = F.from_json(F.col(body), "array<string>")
+    values = array_elements(F.try_parse_json(F.col(body)))
     exploded = responses.select(
-        *keep, F.posexplode(array_elements(F.try_parse_json(F.col(body)))).alias("pos", "element")
+        *keep, F.posexplode(F.arrays_zip(texts.alias("t"), values.alias("v"))).alias("pos", "e")
     )
+    element = F.col("e.v")
+    kind = json_kind(element)
     return exploded.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
-        F.try_variant_get(F.col("element"), "$.id", "string").alias("brewery_id"),
-        F.to_json(F.col("element")).alias("record"),
+        F.try_variant_get(element, "$.id", "string").alias("brewery_id"),
+        F.when(kind.isin("object", "array"), F.col("e.t")).otherwise(F.to_json(element)).alias("record"),
     )
