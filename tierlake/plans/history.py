@@ -47,14 +47,19 @@ def refine_by_date(
     dates_per_step: int = 8,
     location_cols: Sequence[str] = LOCATION,
     stop_after_steps: int | None = None,
+    location_depth: int = 1,
 ) -> DataFrame:
     """Refine only snapshot dates not yet refined (and any in `redo`),
     replacing just those dates' partitions, and record each step's dates
     in a ledger. Returns the silver table as read back.
 
-    The table is partitioned by snapshot date, then location keys; each
-    step overwrites the partitions of its dates (dynamic overwrite), so a
-    re-run of a date replaces its rows and takes in late rows. The ledger
+    The table is partitioned by snapshot date, then the first
+    location_depth location keys (country by default: a date holds one
+    folder per country rather than one per city, which keeps the folder
+    count, and the cost of committing a step, proportional to dates times
+    countries). Each step overwrites the partitions of its dates (dynamic
+    overwrite), so a re-run of a date replaces its rows and takes in late
+    rows. The ledger
     is written after the data, so a stop between them only repeats work.
     stop_after_steps ends the run early, as a stopped job would.
     """
@@ -62,7 +67,7 @@ def refine_by_date(
     table_path = f"{silver_path}/table"
     ledger = _ledger(spark, ledger_path, f"{DATE} date, processed_at timestamp")
     todo = pending_dates(source, ledger, redo)
-    keys = [DATE, *location_cols]
+    keys = [DATE, *location_cols[:location_depth]]
     for step, start in enumerate(range(0, len(todo), dates_per_step)):
         if stop_after_steps is not None and step >= stop_after_steps:
             break
