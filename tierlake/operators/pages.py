@@ -139,11 +139,16 @@ class FeedCut:
 
     def __init__(self, pages: DataFrame):
         self.pages = pages
-        light = pages.select(
-            "response_id", "run_id", "attempt", "page", "status", "fetched_at", "body"
-        )
-        self.classified = classify_bodies(distinct_responses(light)).drop("body")
-        self.chosen = chosen_pages(self.classified)
+        # Bodies are classified where they are scanned and then dropped, so
+        # only light rows reach the de-duplicating shuffle.
+        light = classify_bodies(
+            pages.select("response_id", "run_id", "attempt", "page", "status", "fetched_at", "body")
+        ).drop("body")
+        self.classified = distinct_responses(light)
+        # One light row per run and page, used three times below: written
+        # once to the checkpoint folder instead of re-scanning and re-parsing
+        # the bodies for each use.
+        self.chosen = chosen_pages(self.classified).checkpoint()
         self.runs = cut_runs(self.chosen)
         self.kept = kept_pages(self.chosen, self.runs)
 

@@ -28,8 +28,15 @@ def require_input(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
 
 def write_json_lines(df: DataFrame, path: str, text_col: str, partition_by: Sequence[str] = ()) -> None:
     """Write one text line per row (text_col holds the JSON), replacing the
-    partitions written (or the whole folder when unpartitioned)."""
-    w = df.select(*partition_by, F.col(text_col).alias("value")).write.mode("overwrite")
+    partitions written (or the whole folder when unpartitioned).
+
+    Rows are rebalanced by the partition columns first, so each partition
+    folder gets few files while AQE still splits one that holds many rows.
+    """
+    rows = df.select(*partition_by, F.col(text_col).alias("value"))
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    w = rows.write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.text(path)
