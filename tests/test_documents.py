@@ -1,5 +1,7 @@
 """Whole-document JSON parsing and schema inference, on documents built here."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from tierlake.sources import documents
@@ -22,10 +24,18 @@ def test_arrays_objects_empty_and_corrupt(spark):
 
 
 def test_text_fields_keep_json_text_of_non_strings(spark):
-    d = docs(spark, ['[{"id": 3, "name": "x", "latitude": 40.5, "meta": {"a": true}, "n": null}]'])
-    recs = documents.text_fields(documents.document_records(d), ["id", "name", "latitude", "meta", "n", "missing"])
-    r = recs.first()
-    assert (r.id, r.name, r.latitude, r.meta, r.n, r.missing) == ("3", "x", "40.5", '{"a":true}', None, None)
+    d = docs(spark, ['[{"id": 3, "name": "x", "latitude": 40.5, "lon": 0.0, "meta": {"a": true}, "n": null}]'])
+    fields = ["id", "name", "latitude", "lon", "meta", "n", "missing"]
+    r = documents.text_fields(documents.document_records(d), fields).first()
+    assert [r[f] for f in fields] == ["3", "x", "40.5", "0.0", '{"a":true}', None, None]
+
+
+def test_object_document_and_text_of_elements(spark):
+    d = docs(spark, ['{"id": "solo", "x": 1.50}', '[{"b": 1, "a": 2.0}, "s", null]'])
+    recs = documents.document_records(d, keep=["file_id"]).orderBy("file_id")
+    assert [(r.file_id, r.record_text) for r in recs.collect()] == [
+        (0, '{"id": "solo", "x": 1.50}'), (1, '{"b":1,"a":2.0}'), (1, "s"), (1, None),
+    ]
 
 
 def test_schema_inference_merges_like_a_json_reader(spark):
@@ -59,8 +69,52 @@ def test_typed_fields(spark):
     assert dict(typed.select("a", "b", "c").dtypes) == {"a": "bigint", "b": "string", "c": "double"}
 
 
+def test_schema_matches_the_json_reader(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        rows = spark.read.parquet(str(data_dir / folder / "bronze_files.parquet")).select("file_id", "content")
+        contents = [r.content for r in rows.collect()]
+        reader = spark.read.json(spark.sparkContext.parallelize(contents, len(contents)))
+        want = sorted((f.name, f.dataType.simpleString()) for f in reader.schema.fields)
+        assert documents.infer_schema(spark, documents.document_records(rows)) == want
+
+
 def test_document_files_read_whole(spark, tmp_area):
     spark.createDataFrame([('[{"id": "a"},\n {"id": "b"}]',)], "v string").coalesce(1).write.text(tmp_area + "/bronze")
     d = documents.read_document_files(spark, tmp_area + "/bronze")
     recs = documents.document_records(d)
     assert recs.where(F.col("corrupt_record").isNull()).count() == 2
+
+
+def _py_text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def _py_scan(file_id, content, fields):
+    try:
+        doc = json.loads(content)
+    except ValueError:
+        return [(file_id, *[None] * len(fields))], (1, True)
+    items = doc if isinstance(doc, list) else [doc] if isinstance(doc, dict) else []
+    rows = [(file_id, *[_py_text(it.get(f)) if isinstance(it, dict) else None for f in fields]) for it in items]
+    return rows, (len(items), False)
+
+
+def test_scan_and_corruption_match_python_json(spark, data_dir):
+    from tierlake.plans import layer_reports
+
+    for folder in ("sf0.01", "odd"):
+        root = str(data_dir / folder)
+        files = spark.read.parquet(root + "/bronze_files.parquet").select("file_id", "content").collect()
+        want_rows, want_counts = [], {}
+        for f in files:
+            rows, counts = _py_scan(f.file_id, f.content, layer_reports.SCAN_FIELDS)
+            want_rows += rows
+            want_counts[f.file_id] = counts
+        got = sorted(map(tuple, layer_reports.document_scan(spark, root).collect()), key=repr)
+        assert got == sorted(want_rows, key=repr)
+        counts = {r.file_id: (r.parsed_rows, r.is_corrupt) for r in layer_reports.document_corruption(spark, root).collect()}
+        assert counts == want_counts

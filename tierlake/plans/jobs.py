@@ -209,8 +209,12 @@ def refresh(spark: SparkSession, pages: DataFrame, config: LakeConfig, run_ts: d
     run_ts = run_ts or now_utc()
     ingest_bronze(pages, config.bronze)
     lines = storage.read_json_lines(spark, config.bronze, "record", {"run_id": "bigint"})
-    records = lines.select("run_id", F.try_parse_json("record").alias("record"),
-                           F.lit(None).cast("string").alias("corrupt_record")).checkpoint()
+    records = lines.select(
+        "run_id",
+        F.try_parse_json("record").alias("record"),
+        F.col("record").alias("record_text"),
+        F.lit(None).cast("string").alias("corrupt_record"),
+    ).checkpoint()
     require_rows(records, "bronze layer")
     schema = infer_schema(spark, records)
     refined = refine_records(records, schema, run_ts, config.location_cols, keep=["run_id"])
