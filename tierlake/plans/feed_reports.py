@@ -190,7 +190,7 @@ def feed_archive_gaps(spark: SparkSession, root: str) -> DataFrame:
 def raw_lines_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write every run's records as JSON Lines twice (the second replaces
     the first) and read the lines back: run_id, record."""
-    records = FeedCut(_pages(spark, root)).records().checkpoint()
+    records = FeedCut(_pages(spark, root)).records()
     path = path or new_area(spark, "raw_lines")
     storage.write_json_lines(records, path, "record", partition_by=["run_id"])
     storage.write_json_lines(records, path, "record", partition_by=["run_id"])
@@ -199,3 +199,32 @@ def raw_lines_roundtrip(spark: SparkSession, root: str, path: str | None = None)
 
 def page_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_quantiles(FeedCut(_pages(spark, root)).page_counts(), "record_count")
+
+
+def short_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Kept pages holding fewer records than the run asked for, other than
+    the run's last kept page: mid-feed short pages, which do not end a feed
+    but hint at records the API skipped."""
+    counts = FeedCut(_pages(spark, root)).page_counts()
+    last = counts.groupBy("run_id").agg(F.max("page").alias("_last"))
+    runs = tables.fetch_runs(spark, root).select("run_id", "feed", "per_page")
+    j = counts.join(last, "run_id").join(runs, "run_id")
+    return j.where((F.col("record_count") < F.col("per_page")) & (F.col("page") < F.col("_last"))).select(
+        "run_id", "feed", "page", "record_count", "per_page"
+    )
+
+
+def run_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and normalised brewery type of its raw records: records and
+    their share of the run, to see a feed's type mix drift run by run."""
+    from tierlake.functions.json import field_text
+    from tierlake.functions.text import type_key
+
+    records = FeedCut(_pages(spark, root)).records().select(
+        "run_id", type_key(field_text(F.try_parse_json("record"), "brewery_type")).alias("brewery_type")
+    )
+    per_type = records.groupBy("run_id", "brewery_type").agg(F.count(F.lit(1)).alias("records"))
+    per_run = per_type.groupBy("run_id").agg(F.sum("records").alias("_n"))
+    return per_type.join(per_run, "run_id").select(
+        "run_id", "brewery_type", "records", (F.col("records") / F.col("_n")).alias("share")
+    )

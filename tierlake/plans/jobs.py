@@ -71,11 +71,13 @@ def ingest_bronze(pages: DataFrame, bronze_path: str) -> IngestResult:
     raw snapshot as JSON Lines (one record per line, every field and null
     kept), replacing that run's previous snapshot. Failed runs write nothing.
 
-    The records are checkpointed first, so the write and any later use read
-    the bodies once.
+    The write reads the bodies once. The returned records are lazy: a later
+    action recomputes them from the landed responses (the cut's light
+    tables are already checkpointed) instead of every ingest paying for a
+    second full copy of the snapshot.
     """
     cut = FeedCut(pages)
-    records = cut.records().checkpoint()
+    records = cut.records()
     storage.write_json_lines(records, bronze_path, "record", partition_by=["run_id"])
     return IngestResult(records=records, page_counts=cut.page_counts(), runs=cut.runs)
 
@@ -109,18 +111,22 @@ def refine_silver(
     location_cols: Sequence[str] = LOCATION,
     keep: Sequence[str] = (),
     partition_depth: int | None = None,
+    schema: Sequence[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Parse raw snapshot documents (rows of `content`), keep malformed ones
     as corrupt rows, key locations and replace the silver table, partitioned
     by the location keys (or by the first partition_depth of them).
 
-    Fails before writing when no rows were read. Returns the table as read
-    back, keys typed as strings.
+    Column types are inferred in one pass over the documents, as a JSON
+    reader does, unless `schema` ((field, type) pairs) is given; the write
+    is a second pass. Fails before writing when no rows were read (the
+    check stops at the first row). Returns the table as read back, keys
+    typed as strings.
     """
     run_ts = run_ts or now_utc()
-    records = document_records(docs, keep=keep).checkpoint()
+    records = document_records(docs, keep=keep)
     require_rows(records, "bronze layer")
-    schema = infer_schema(spark, records)
+    schema = schema or infer_schema(spark, records)
     refined = refine_records(records, schema, run_ts, location_cols, keep)
     keys = list(location_cols[: partition_depth or len(location_cols)])
     storage.write_partitioned(refined, silver_path, keys)
@@ -214,7 +220,7 @@ def refresh(spark: SparkSession, pages: DataFrame, config: LakeConfig, run_ts: d
         F.try_parse_json("record").alias("record"),
         F.col("record").alias("record_text"),
         F.lit(None).cast("string").alias("corrupt_record"),
-    ).checkpoint()
+    )
     require_rows(records, "bronze layer")
     schema = infer_schema(spark, records)
     refined = refine_records(records, schema, run_ts, config.location_cols, keep=["run_id"])
