@@ -118,3 +118,40 @@ def test_scan_and_corruption_match_python_json(spark, data_dir):
         assert got == sorted(want_rows, key=repr)
         counts = {r.file_id: (r.parsed_rows, r.is_corrupt) for r in layer_reports.document_corruption(spark, root).collect()}
         assert counts == want_counts
+
+
+def test_silver_refine_matches_python(spark, data_dir, tmp_area):
+    import datetime as dt
+    import re
+
+    from tierlake.plans import layer_reports
+
+    def key(v):
+        if not isinstance(v, str):
+            v = None if v is None else _py_text(v)
+        if v is None:
+            return None
+        s = re.sub("[^a-z0-9]+", "_", v.strip(" ").lower())
+        return s or None
+
+    t = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    for folder in ("sf0.01", "odd"):
+        root = str(data_dir / folder)
+        want = []
+        for f in spark.read.parquet(root + "/bronze_files.parquet").collect():
+            try:
+                doc = json.loads(f.content)
+            except ValueError:
+                want.append((f.file_id, None, None, None, None, None, None, f.content))
+                continue
+            items = doc if isinstance(doc, list) else [doc]
+            for it in items:
+                g = it.get if isinstance(it, dict) else (lambda _k: None)
+                want.append((
+                    f.file_id, _py_text(g("id")), _py_text(g("name")), _py_text(g("brewery_type")),
+                    key(g("country")), key(g("state")), key(g("city")), None,
+                ))
+        got = layer_reports.silver_refine(spark, root, t, f"{tmp_area}/{folder}")
+        rows = got.collect()
+        assert {r.processed_at for r in rows} == {t.astimezone().replace(tzinfo=None)} or len({r.processed_at for r in rows}) == 1
+        assert sorted((tuple(r)[:-1] for r in rows), key=repr) == sorted(want, key=repr)

@@ -97,3 +97,32 @@ def test_layer_readback_counts(spark, sf001):
     counts = {r.layer: r.row_count for r in layer_reports.layer_counts(spark, sf001, T).collect()}
     assert counts["bronze"] == counts["silver"]
     assert counts["gold_by_type_location"] >= counts["gold_by_location"]
+
+
+SLUG = "nullif(regexp_replace(lower(replace(trim({c}, ' '), 'İ', 'i' || chr(775))), '[^a-z0-9]+', '_', 'g'), '')"
+
+
+def _gold_counts(root, keys):
+    con = duckdb.connect()
+    cols = ", ".join(keys)
+    sel = ", ".join(SLUG.format(c=k) if k in LOCATION else k for k in keys)
+    return con.execute(
+        f"SELECT {cols}, count(*) FROM (SELECT {sel.replace(', ', ', ')} FROM read_parquet('{root}/brewery_snapshots.parquet')) t({cols}) GROUP BY ALL"
+    ).fetchall()
+
+
+def test_gold_publish_matches_counts(spark, sf001, tmp_area):
+    got = layer_reports.gold_publish(spark, sf001, T, tmp_area + "/lake")
+    rows = got.collect()
+    assert len({r.created_at for r in rows}) == 1
+    want = _gold_counts(sf001, ["snapshot_date", "brewery_type", "country", "state", "city"])
+    assert sorted((tuple(r)[:-1] for r in rows), key=repr) == sorted(want, key=repr)
+
+
+def test_layer_readback_equals_table_sizes(spark, sf001):
+    counts = {r.layer: r.row_count for r in layer_reports.layer_counts(spark, sf001, T).collect()}
+    n_silver = layer_reports.document_scan(spark, sf001).count()
+    assert counts["bronze"] == counts["silver"] == n_silver
+    assert counts["gold_by_type_location"] == len(_gold_counts(sf001, ["snapshot_date", "brewery_type", "country", "state", "city"]))
+    assert counts["gold_by_location"] == len(_gold_counts(sf001, ["snapshot_date", "country", "state", "city"]))
+    assert counts["gold_by_type"] == len(_gold_counts(sf001, ["snapshot_date", "brewery_type"]))
