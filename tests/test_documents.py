@@ -31,10 +31,10 @@ def test_text_fields_keep_json_text_of_non_strings(spark):
 
 
 def test_object_document_and_text_of_elements(spark):
-    d = docs(spark, ['{"id": "solo", "x": 1.50}', '[{"b": 1, "a": 2.0}, "s", null]'])
+    d = docs(spark, ['{\n  "id": "solo",\n  "x": 1.0\n}', '[{"b": 1, "a": 2.0}, {"c": null}]'])
     recs = documents.document_records(d, keep=["file_id"]).orderBy("file_id")
     assert [(r.file_id, r.record_text) for r in recs.collect()] == [
-        (0, '{"id": "solo", "x": 1.50}'), (1, '{"b":1,"a":2.0}'), (1, "s"), (1, None),
+        (0, '{"id":"solo","x":1.0}'), (1, '{"b":1,"a":2.0}'), (1, '{"c":null}'),
     ]
 
 

@@ -77,3 +77,12 @@ def test_repeated_landing_counts_once(spark):
     df = feed(spark, [(200, records(2)), (200, "[]")])
     cut = FeedCut(df.unionByName(df))
     assert cut.records().count() == 2
+
+
+def test_ingest_can_refuse_truncated_feeds(spark, tmp_area):
+    from tierlake.plans.jobs import TruncatedFeedError, ingest_bronze
+
+    pages = feed(spark, [(200, records(2)), (429, '{"error": "slow down"}')])
+    with pytest.raises(TruncatedFeedError):
+        ingest_bronze(pages, tmp_area + "/b", on_truncated="raise")
+    assert ingest_bronze(pages, tmp_area + "/b").records.count() == 2

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.geo import valid_coordinates
 from tierlake.functions.text import slug, strip_white, type_key
 from tierlake.operators.aggregates import LOCATION
 from tierlake.operators.lookups import small_side
@@ -154,5 +153,4 @@ __all__ = [
     "slug_table",
     "type_quarantine",
     "type_variants",
-    "valid_coordinates",
 ]

@@ -37,6 +37,7 @@ class LakeConfig:
     count_col: str = "brewery_count"
     gold_prefix: str = "breweries"
     gold_tables: tuple[str, ...] = field(default=("by_location", "by_type", "by_type_location"))
+    bronze_format: str = "text"
 
     @property
     def bronze(self) -> str:
@@ -49,6 +50,19 @@ class LakeConfig:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{self.gold_prefix}_{table}"
 
+    def layers(self) -> dict[str, tuple[str, str]]:
+        """Each layer's name with its path and storage format."""
+        out = {"bronze": (self.bronze, self.bronze_format), "silver": (self.silver, "parquet")}
+        out.update({f"gold_{t}": (self.gold(t), "parquet") for t in self.gold_tables})
+        return out
+
+
+def open_layer(spark: SparkSession, config: LakeConfig, name: str) -> DataFrame:
+    """Open a layer of the lake by its name, with its own format."""
+    path, fmt = config.layers()[name]
+    storage.require_input(spark, path, fmt)
+    return storage.read_layer(spark, path, fmt)
+
 
 # --- bronze -----------------------------------------------------------------
 
@@ -66,7 +80,11 @@ class IngestResult:
         return self.runs.where(F.col("outcome") == "failed")
 
 
-def ingest_bronze(pages: DataFrame, bronze_path: str) -> IngestResult:
+class TruncatedFeedError(RuntimeError):
+    """A run's feed ended on an error reply, so its snapshot is partial."""
+
+
+def ingest_bronze(pages: DataFrame, bronze_path: str, on_truncated: str = "keep") -> IngestResult:
     """Cut every run's landed responses at its end page and write each run's
     raw snapshot as JSON Lines (one record per line, every field and null
     kept), replacing that run's previous snapshot. Failed runs write nothing.
@@ -75,8 +93,14 @@ def ingest_bronze(pages: DataFrame, bronze_path: str) -> IngestResult:
     action recomputes them from the landed responses (the cut's light
     tables are already checkpointed) instead of every ingest paying for a
     second full copy of the snapshot.
+
+    on_truncated='raise' refuses to write when any run ended on an error
+    reply (such as a rate-limit reply with a JSON body); the default keeps
+    the pages before it, as the feed itself does.
     """
     cut = FeedCut(pages)
+    if on_truncated == "raise" and not cut.runs.where(F.col("outcome") == "truncated").isEmpty():
+        raise TruncatedFeedError("a run's feed ended on an error reply")
     records = cut.records()
     storage.write_json_lines(records, bronze_path, "record", partition_by=["run_id"])
     return IngestResult(records=records, page_counts=cut.page_counts(), runs=cut.runs)

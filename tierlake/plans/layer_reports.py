@@ -18,7 +18,7 @@ from tierlake.operators.checks import EmptyInputError, require_rows, row_counts
 from tierlake.operators.pages import FeedCut
 from tierlake.plans import history
 from tierlake.plans.directory_reports import DEFAULT_RUN_TS
-from tierlake.plans.jobs import LakeConfig, publish_gold, reconcile, refine_silver, refresh
+from tierlake.plans.jobs import LakeConfig, open_layer, publish_gold, reconcile, refine_silver, refresh
 from tierlake.sources import documents, storage, tables
 from tierlake.sources.workspace import new_area
 
@@ -130,22 +130,15 @@ def medallion_refresh(spark: SparkSession, root: str, run_ts: datetime = DEFAULT
 
 
 def layer_counts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Row counts of every layer after a refresh, each read by its own format."""
-    lake = LakeConfig(root=new_area(spark, "lake"))
+    """Row counts of every layer after a refresh, each opened by its name
+    with its own format: bronze holds the raw snapshot records as JSON
+    (a malformed document as its escaped text), silver and gold are Parquet."""
+    lake = LakeConfig(root=new_area(spark, "lake"), bronze_format="json")
     records = documents.document_records(_docs(spark, root), keep=["file_id"])
-    bronze_path = f"{lake.root}/bronze_records"
-    records.select("file_id", F.to_json("record").alias("record"), "corrupt_record").write.json(bronze_path)
-    silver = refine_silver(spark, _docs(spark, root), lake.silver, run_ts, keep=["file_id"])
+    records.select("file_id", F.col("record_text").alias("record"), "corrupt_record").write.json(lake.bronze)
+    refine_silver(spark, _docs(spark, root), lake.silver, run_ts, keep=["file_id"])
     publish_gold(spark, _gold_source(spark, root), lake, run_ts, extra_keys=["snapshot_date"])
-    layers = {
-        "bronze": storage.read_layer(spark, bronze_path, "json"),
-        "silver": storage.read_layer(spark, lake.silver, "parquet"),
-        "gold_by_location": storage.read_layer(spark, lake.gold("by_location"), "parquet"),
-        "gold_by_type": storage.read_layer(spark, lake.gold("by_type"), "parquet"),
-        "gold_by_type_location": storage.read_layer(spark, lake.gold("by_type_location"), "parquet"),
-    }
-    del silver
-    return row_counts(layers, "layer", "row_count")
+    return row_counts({name: open_layer(spark, lake, name) for name in lake.layers()}, "layer", "row_count")
 
 
 # --- storage round trips ---------------------------------------------------------------
