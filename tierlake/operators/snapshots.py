@@ -4,7 +4,8 @@ A brewery may be served twice within one snapshot; its chosen row for a
 date is the one that landed last (greatest landed_at, then record_id).
 Choosing is a max_by aggregate, so it combines map-side. History windows
 are partitioned by brewery, whose rows are bounded by the number of
-snapshot dates; the list of dates itself is bounded by the calendar.
+snapshot dates. Joins with the list of dates carry no broadcast hint: AQE
+broadcasts it once its measured size is known to be small.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def lifetime(df: DataFrame) -> DataFrame:
 def _indexed_chosen(df: DataFrame, tracked: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     dates = date_index(df)
     chosen = chosen_rows(df.select(BREWERY, DATE, "landed_at", "record_id", *tracked))
-    return chosen.join(F.broadcast(dates), DATE), dates
+    return chosen.join(dates, DATE), dates
 
 
 def version_history(df: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
@@ -94,7 +95,7 @@ def version_history(df: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFram
         F.min_by(F.struct(*tracked), F.col("idx")).alias("a"),
     )
     nxt = dates.select(F.col(DATE).alias("valid_to"), (F.col("idx") - 1).alias("last_idx"))
-    out = versions.join(F.broadcast(nxt), "last_idx", "left")
+    out = versions.join(nxt, "last_idx", "left")
     return out.select(
         BREWERY,
         F.col("version").cast("int").alias("version"),
@@ -124,7 +125,7 @@ def snapshot_changes(df: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFra
         BREWERY, (F.col("idx") + 1).alias("idx"), F.lit("removed").alias("change")
     )
     out = added.unionByName(changed).unionByName(removed)
-    return out.join(F.broadcast(dates), "idx").select(DATE, BREWERY, "change")
+    return out.join(dates, "idx").select(DATE, BREWERY, "change")
 
 
 def first_listing(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -265,7 +265,7 @@ def type_trend(spark: SparkSession, root: str) -> DataFrame:
     df = _snap(spark, root).select("snapshot_date", "brewery_id", type_key("brewery_type").alias("brewery_type"))
     counts = df.groupBy("snapshot_date", "brewery_type").agg(F.countDistinct("brewery_id").alias("brewery_count"))
     dates = snap.date_index(df)
-    cur = counts.join(F.broadcast(dates), "snapshot_date")
+    cur = counts.join(dates, "snapshot_date")
     prev = cur.select(
         (F.col("idx") + 1).alias("idx"), F.col("brewery_type").alias("_t"), F.col("brewery_count").alias("_p")
     )
