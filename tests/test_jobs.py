@@ -126,3 +126,16 @@ def test_layer_readback_equals_table_sizes(spark, sf001):
     assert counts["gold_by_type_location"] == len(_gold_counts(sf001, ["snapshot_date", "brewery_type", "country", "state", "city"]))
     assert counts["gold_by_location"] == len(_gold_counts(sf001, ["snapshot_date", "country", "state", "city"]))
     assert counts["gold_by_type"] == len(_gold_counts(sf001, ["snapshot_date", "brewery_type"]))
+
+
+def test_history_merge_is_independent_of_steps(spark, sf001, tmp_area):
+    from tierlake.operators import snapshots as snap
+
+    df = tables.snapshots(spark, sf001).select("brewery_id", "snapshot_date", "landed_at", "record_id", *snap.TRACKED)
+    cols = ["brewery_id", "version", "valid_from", "valid_to", "is_current", *snap.TRACKED]
+    want = sorted(map(tuple, snap.version_history(df).select(*cols).collect()), key=repr)
+    for per_step, stops in ((3, (1, 2, None)), (26, (None,))):
+        path = f"{tmp_area}/h{per_step}"
+        for stop in stops:
+            out = history.merge_history(spark, df, path, snap.TRACKED, dates_per_step=per_step, stop_after_steps=stop)
+        assert sorted(map(tuple, out.select(*cols).collect()), key=repr) == want

@@ -284,9 +284,15 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def version_history(spark: SparkSession, root: str) -> DataFrame:
+def version_history(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """Type-2 history merged snapshot by snapshot: a first run stopped
+    after one step, then a restart that merges the rest."""
+    from tierlake.plans.history import merge_history
+
     df = _snap(spark, root).select("brewery_id", "snapshot_date", "landed_at", "record_id", *snap.TRACKED)
-    h = snap.version_history(df)
+    path = state_path or new_area(spark, "history")
+    merge_history(spark, df, path, snap.TRACKED, stop_after_steps=1)
+    h = merge_history(spark, df, path, snap.TRACKED)
     return h.select("brewery_id", "version", "valid_from", "valid_to", "is_current",
                     "name", "brewery_type", "phone", "website_url")
 

@@ -132,3 +132,92 @@ def merge_current(
             "first_seen", F.lit(None).cast("date")
         )
     return spark.read.parquet(f"{state_path}/current/v={version}")
+
+
+def merge_history(
+    spark: SparkSession,
+    source: DataFrame,
+    state_path: str,
+    tracked: Sequence[str],
+    dates_per_step: int = 8,
+    stop_after_steps: int | None = None,
+) -> DataFrame:
+    """Keep a type-2 history by merging snapshots in date order.
+
+    A version is a run of consecutive snapshot dates on which a brewery is
+    present with equal tracked attributes. Each step takes the next dates
+    after the ledger's last applied date and seeds every open version as a
+    row on that date; the gaps-and-islands window of the one-shot history
+    then extends open versions, closes those that changed or vanished
+    (valid_to is the next snapshot date), and numbers new versions after the
+    brewery's highest (the open version is always the highest). Steps write
+    a new versioned folder and then the ledger, so a stopped step leaves no
+    trace and a restart resumes.
+    """
+    from pyspark.sql import Window
+
+    ledger_path = f"{state_path}/_applied"
+    ledger = _ledger(spark, ledger_path, f"{DATE} date, version bigint")
+    last = ledger.agg(F.max(DATE).alias("d"), F.max("version").alias("v")).first()
+    dates = source.select(DATE).distinct()
+    if last.d is not None:
+        dates = dates.where(F.col(DATE) > F.lit(last.d))
+    todo = sorted(r[0] for r in dates.collect())
+    version, prev_date = last.v or 0, last.d
+    attrs = list(tracked)
+    cols = [BREWERY, "version", "valid_from", "valid_to", "last_date", *attrs]
+    w = Window.partitionBy(BREWERY).orderBy("idx")
+    same = F.lit(True)
+    for c in attrs:
+        same = same & F.col(c).eqNullSafe(F.col(f"p_{c}"))
+    for step, start in enumerate(range(0, len(todo), dates_per_step)):
+        if stop_after_steps is not None and step >= stop_after_steps:
+            break
+        chunk = todo[start : start + dates_per_step]
+        step_dates = ([prev_date] if prev_date is not None else []) + chunk
+        idx = spark.createDataFrame(list(enumerate(step_dates)), f"idx int, {DATE} date")
+        rows = chosen_rows(
+            source.where(F.col(DATE).isin(chunk)).select(BREWERY, DATE, "landed_at", "record_id", *attrs)
+        ).select(BREWERY, DATE, *attrs, F.lit(False).alias("seed"), F.lit(None).cast("date").alias("seed_from"))
+        if version:
+            state = spark.read.parquet(f"{state_path}/history/v={version}")
+            seeds = state.where(F.col("valid_to").isNull()).select(
+                BREWERY, F.col("last_date").alias(DATE), *attrs, F.lit(True).alias("seed"),
+                F.col("valid_from").alias("seed_from"),
+            )
+            top = state.groupBy(BREWERY).agg(F.max("version").alias("top"))
+            rows = rows.unionByName(seeds).join(top, BREWERY, "left")
+        else:
+            state = None
+            rows = rows.withColumn("top", F.lit(None).cast("int"))
+        rows = rows.join(idx, DATE).withColumns({f"p_{c}": F.lag(c).over(w) for c in [*attrs, "idx"]})
+        starts = F.when(F.col("seed"), F.lit(0)).otherwise(
+            F.coalesce((~((F.col("p_idx") == F.col("idx") - 1) & same)).cast("int"), F.lit(1))
+        )
+        numbered = rows.withColumn("starts", starts).withColumn(
+            "version",
+            F.coalesce("top", F.lit(0)) + F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        )
+        grouped = numbered.groupBy(BREWERY, "version").agg(
+            F.coalesce(F.min("seed_from"), F.min(DATE)).alias("valid_from"),
+            F.max("idx").alias("last_idx"),
+            F.max(DATE).alias("last_date"),
+            F.min_by(F.struct(*attrs), F.col("idx")).alias("a"),
+        )
+        nxt = idx.select((F.col("idx") - 1).alias("last_idx"), F.col(DATE).alias("valid_to"))
+        touched = grouped.join(nxt, "last_idx", "left").select(
+            BREWERY, F.col("version").cast("int").alias("version"), "valid_from", "valid_to", "last_date", "a.*"
+        )
+        new_state = touched.select(*cols)
+        if state is not None:
+            new_state = state.where(F.col("valid_to").isNotNull()).select(*cols).unionByName(new_state)
+        version += 1
+        new_state.write.mode("overwrite").parquet(f"{state_path}/history/v={version}")
+        spark.createDataFrame([(chunk[-1], version)], f"{DATE} date, version bigint").write.mode("append").parquet(
+            ledger_path
+        )
+        prev_date = chunk[-1]
+    if not version:
+        raise ValueError("no snapshots to merge")
+    out = spark.read.parquet(f"{state_path}/history/v={version}")
+    return out.withColumn("is_current", F.col("valid_to").isNull())
