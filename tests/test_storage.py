@@ -66,3 +66,12 @@ def test_corrupt_files_skipped(spark, tmp_area):
     with pytest.raises(Exception):
         storage.read_layer(spark, tmp_area + "/l", "parquet", schema=df.schema).count()
     assert storage.read_layer(spark, tmp_area + "/l", "parquet", True, df.schema).count() == 10
+
+
+def test_layer_jobs_need_their_input(spark, tmp_area):
+    from tierlake.plans import layer_reports
+
+    with pytest.raises(FileNotFoundError):
+        layer_reports.silver_refine(spark, tmp_area + "/no-such-root")
+    with pytest.raises(FileNotFoundError):
+        layer_reports.gold_publish(spark, tmp_area + "/no-such-root")

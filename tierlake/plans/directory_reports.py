@@ -368,10 +368,15 @@ def predicted_types(spark: SparkSession, root: str, model_path: str | None = Non
     known = small_side(tables.brewery_types(spark, root).select(F.col("brewery_type").alias("label_type")))
     labelled = df.withColumn("label_type", type_key("brewery_type")).join(known, "label_type", "left_semi")
     model = classify.train(labelled.where(~classify.held_out()))
-    model.write().overwrite().save(model_path or new_area(spark, "type_model"))
-    latest_day = df.select(F.max("snapshot_date")).scalar()
-    test = labelled.where(classify.held_out() & (F.col("snapshot_date") == latest_day))
-    log.info("held-out accuracy of the type model: %.3f", classify.accuracy(classify.predict(model, test)))
+    path = model_path or new_area(spark, "type_model")
+    model.write().overwrite().save(path)
+    latest_day = df.agg(F.max("snapshot_date")).first()[0]
+    test = labelled.where(classify.held_out() & (F.col("snapshot_date") == F.lit(latest_day)))
+    acc = classify.accuracy(classify.predict(model, test))
+    log.info("held-out accuracy of the type model: %.3f", acc)
+    spark.createDataFrame([(latest_day, acc)], "snapshot_date date, held_out_accuracy double").write.mode(
+        "overwrite"
+    ).json(f"{path}_metrics")
     unlabelled = snap.latest_rows(df).withColumn("_t", type_key("brewery_type")).join(
         known.withColumnRenamed("label_type", "_t"), "_t", "left_anti"
     )

@@ -27,6 +27,7 @@ SCAN_FIELDS = ("id", "name", "brewery_type", "city", "state", "country", "latitu
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
+    storage.require_input(spark, tables.table_path(root, "bronze_files"))
     return tables.bronze_files(spark, root).select("file_id", "content")
 
 
@@ -102,6 +103,7 @@ def current_merge(spark: SparkSession, root: str, state_path: str | None = None)
 
 
 def _gold_source(spark: SparkSession, root: str) -> DataFrame:
+    storage.require_input(spark, tables.table_path(root, "brewery_snapshots"))
     df = tables.snapshots(spark, root).select("snapshot_date", "brewery_type", *LOCATION)
     return with_location_keys(df)
 
