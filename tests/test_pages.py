@@ -86,3 +86,27 @@ def test_ingest_can_refuse_truncated_feeds(spark, tmp_area):
     with pytest.raises(TruncatedFeedError):
         ingest_bronze(pages, tmp_area + "/b", on_truncated="raise")
     assert ingest_bronze(pages, tmp_area + "/b").records.count() == 2
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.integers(min_value=0, max_value=40),
+    st.lists(st.integers(min_value=1, max_value=9), min_size=1, max_size=12),
+)
+def test_records_do_not_depend_on_page_size(spark, n, sizes):
+    # Records made up for the test, cut into pages of the drawn sizes.
+    items = [{"id": f"b{i}", "v": i % 3 or None} for i in range(n)]
+    pages, at = [], 0
+    for size in sizes * (n + 1):
+        if at >= n:
+            break
+        pages.append((200, json.dumps(items[at : at + size])))
+        at += size
+    pages.append((200, "[]"))
+    cut = FeedCut(feed(spark, pages))
+    got = [json.loads(r.record) for r in cut.records().orderBy("page", "pos").collect()]
+    assert got == items
