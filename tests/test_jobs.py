@@ -139,3 +139,9 @@ def test_history_merge_is_independent_of_steps(spark, sf001, tmp_area):
         for stop in stops:
             out = history.merge_history(spark, df, path, snap.TRACKED, dates_per_step=per_step, stop_after_steps=stop)
         assert sorted(map(tuple, out.select(*cols).collect()), key=repr) == want
+
+
+def test_rerun_with_same_run_time_gives_same_rows(spark, sf001, tmp_area):
+    a = layer_reports.gold_publish(spark, sf001, T, tmp_area + "/a").collect()
+    b = layer_reports.gold_publish(spark, sf001, T, tmp_area + "/b").collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
