@@ -1,6 +1,7 @@
 """Brewery type from a listing's other fields, with Spark ML.
 
-Features are hashed word counts of the name plus coarse flags (website
+Features are hashed counts of the name's words, word pairs and last word,
+plus coarse flags (website
 host, whether phone, site and coordinates are given), so the feature space has a fixed size
 however many listings there are; training and scoring run in the JVM. The
 held-out set is a fifth of breweries chosen by hashing brewery_id, so all
@@ -31,6 +32,14 @@ def _tokens(df: DataFrame, fields: Sequence[str]) -> DataFrame:
         return F.transform(found, lambda t: F.concat(prefix, t))
 
     parts = [words(f) for f in fields]
+    # Word pairs and the last word of the name: type words come in pairs
+    # ("brew house", "tap room") and usually end the name.
+    name = F.regexp_extract_all(F.lower(F.coalesce(F.col("name"), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    pairs = F.arrays_zip(F.slice(name, 1, 1 << 16).alias("a"), F.slice(name, 2, 1 << 16).alias("b"))
+    parts.append(
+        F.transform(F.filter(pairs, lambda z: z["b"].isNotNull()), lambda z: F.concat(F.lit("pair:"), z["a"], F.lit(" "), z["b"]))
+    )
+    parts.append(F.array(F.concat(F.lit("last:"), F.coalesce(F.try_element_at(name, F.lit(-1)), F.lit("")))))
     flags = F.array(
         F.concat(F.lit("host:"), F.coalesce(url_host("website_url"), F.lit("none"))),
         F.concat(F.lit("has_phone:"), F.col("phone").isNotNull().cast("string")),
