@@ -160,9 +160,11 @@ class FeedCut:
         """Array elements of kept pages, in page order: run_id, page, pos,
         brewery_id and record (the element as JSON text)."""
         ids = self.kept.select("response_id", "run_id", "page")
-        bodies = self.pages.select("response_id", "body")
-        joined = bodies.join(ids, "response_id").dropDuplicates(["response_id"])
-        return explode_records(joined)
+        # De-duplicating before the join lets the partial aggregate drop
+        # copies on the map side, so even a response landed a huge number of
+        # times reaches the shuffle at most once per input partition.
+        bodies = distinct_responses(self.pages.select("response_id", "body"))
+        return explode_records(bodies.join(ids, "response_id"))
 
 
 def explode_records(responses: DataFrame, body: str = "body") -> DataFrame:
