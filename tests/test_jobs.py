@@ -145,3 +145,17 @@ def test_rerun_with_same_run_time_gives_same_rows(spark, sf001, tmp_area):
     a = layer_reports.gold_publish(spark, sf001, T, tmp_area + "/a").collect()
     b = layer_reports.gold_publish(spark, sf001, T, tmp_area + "/b").collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_redone_date_drops_locations_that_left_it(spark, sf001, tmp_area):
+    cols = ["record_id", "snapshot_date", "brewery_id", "brewery_type", *LOCATION]
+    source = tables.snapshots(spark, sf001).select(*cols)
+    day = source.agg(F.min("snapshot_date")).first()[0]
+    # A first refine sees the date's rows under a made-up country.
+    moved = source.withColumn("country", F.when(F.col("snapshot_date") == day, F.lit("Elsewhere")).otherwise(F.col("country")))
+    path = tmp_area + "/silver"
+    history.refine_by_date(spark, moved, path, T)
+    out = history.refine_by_date(spark, source, path, T, redo=[day])
+    assert out.where(F.col("country") == "elsewhere").count() == 0
+    assert out.count() == source.count()
+    assert out.select(*cols).exceptAll(with_location_keys(source)).count() == 0

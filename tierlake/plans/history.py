@@ -8,6 +8,8 @@ resumes without losing or doubling rows.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -38,6 +40,10 @@ def pending_dates(source: DataFrame, ledger: DataFrame, redo: Sequence = ()) ->
     return sorted(dates)
 
 
+# Ledger of the date-partitioned silver table: the current refresh of each date.
+LEDGER_SCHEMA = f"{DATE} date, refresh string"
+
+
 def refine_by_date(
     spark: SparkSession,
     source: DataFrame,
@@ -50,36 +56,49 @@ def refine_by_date(
     location_depth: int = 1,
 ) -> DataFrame:
     """Refine only snapshot dates not yet refined (and any in `redo`),
-    replacing just those dates' partitions, and record each step's dates
-    in a ledger. Returns the silver table as read back.
-
-    The table is partitioned by snapshot date, then the first
-    location_depth location keys (country by default: a date holds one
-    folder per country rather than one per city, which keeps the folder
-    count, and the cost of committing a step, proportional to dates times
-    countries). Each step overwrites the partitions of its dates (dynamic
-    overwrite), so a re-run of a date replaces its rows and takes in late
-    rows. The ledger
-    is written after the data, so a stop between them only repeats work.
-    stop_after_steps ends the run early, as a stopped job would.
+    replacing just those dates, and record each step's dates in a ledger.
+    Returns the silver table as read back.
+
+    The table is partitioned by snapshot date, a refresh folder, then the
+    first location_depth location keys (country by default, which keeps the
+    folder count proportional to dates times countries). Each step appends
+    its dates under a new refresh folder and then records, per date, which
+    refresh is current; readers take only the current refresh of each date
+    (read_refined). So a re-refined date is replaced whole, locations that
+    left it included, late rows are taken in, and a step stopped before its
+    ledger entry leaves nothing visible.
     """
     ledger_path = f"{silver_path}/_refined_dates"
     table_path = f"{silver_path}/table"
-    ledger = _ledger(spark, ledger_path, f"{DATE} date, processed_at timestamp")
+    ledger = _ledger(spark, ledger_path, LEDGER_SCHEMA)
     todo = pending_dates(source, ledger, redo)
-    keys = [DATE, *location_cols[:location_depth]]
+    keys = [DATE, "refresh", *location_cols[:location_depth]]
     for step, start in enumerate(range(0, len(todo), dates_per_step)):
         if stop_after_steps is not None and step >= stop_after_steps:
             break
         chunk = todo[start : start + dates_per_step]
+        refresh = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         rows = source.where(F.col(DATE).isin(chunk))
-        refined = with_location_keys(rows, location_cols).withColumn("processed_at", F.lit(run_ts))
-        storage.write_partitioned(refined, table_path, keys, mode="dynamic")
-        done = spark.createDataFrame([(d,) for d in chunk], f"{DATE} date").withColumn(
-            "processed_at", F.lit(run_ts)
+        refined = with_location_keys(rows, location_cols).withColumns(
+            {"processed_at": F.lit(run_ts), "refresh": F.lit(refresh)}
         )
+        refined.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(table_path)
+        done = spark.createDataFrame([(d, refresh) for d in chunk], LEDGER_SCHEMA)
         done.write.mode("append").parquet(ledger_path)
-    return storage.read_partitioned(spark, table_path, keys, {DATE: "date"})
+    return read_refined(spark, silver_path, location_cols[:location_depth])
+
+
+def read_refined(spark: SparkSession, silver_path: str, location_keys: Sequence[str] = LOCATION[:1]) -> DataFrame:
+    """The date-partitioned silver table: each date's current refresh only."""
+    current = (
+        spark.read.schema(LEDGER_SCHEMA)
+        .parquet(f"{silver_path}/_refined_dates")
+        .groupBy(DATE)
+        .agg(F.max("refresh").alias("refresh"))
+    )
+    keys = [DATE, "refresh", *location_keys]
+    table = storage.read_partitioned(spark, f"{silver_path}/table", keys, {DATE: "date"})
+    return table.join(current, [DATE, "refresh"], "left_semi").drop("refresh")
 
 
 def merge_current(
