@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tierlake.functions.json import json_kind
 from tierlake.sources import documents
 
 
@@ -52,21 +53,33 @@ def test_schema_inference_reports_corrupt_documents(spark):
     ]
 
 
-def test_reader_type_mapping():
-    assert documents.reader_type("DECIMAL(21,1)") == "double"
-    assert documents.reader_type("VOID") == "string"
-    assert documents.reader_type("VARIANT") == "string"
-    assert documents.reader_type("ARRAY<VOID>") == "array<string>"
-    assert documents.reader_type("OBJECT<b: BIGINT, a: OBJECT<>>") == "struct<a:struct<>,b:bigint>"
+def test_schema_keeps_whole_fractions_and_key_case(spark):
+    d = docs(spark, ['[{"r": 1.0, "City": "a"}, {"r": 2.0, "city": 1}]'])
+    schema = documents.infer_schema(spark, documents.document_records(d))
+    assert schema == [("City", "string"), ("city", "bigint"), ("r", "double")]
 
 
-def test_typed_fields(spark):
-    d = docs(spark, ['[{"a": 1, "b": "x", "c": 2.5}, {"a": 2, "b": 5, "c": 1}]'])
-    recs = documents.document_records(d)
-    schema = documents.infer_schema(spark, recs)
-    typed = documents.typed_fields(recs, schema).orderBy("a")
-    assert [(r.a, r.b, r.c) for r in typed.collect()] == [(1, "x", 2.5), (2, "5", 1.0)]
-    assert dict(typed.select("a", "b", "c").dtypes) == {"a": "bigint", "b": "string", "c": "double"}
+def test_only_whole_json_texts_are_valid(spark):
+    cases = {
+        '[{"id":"a"}]<html>': None, "[][]": None, "1,2": None, '{"a":1}}': None, '[{"id":"a"': None, "": None, "nul": None,
+        "{'a':1}": None, "NaN": None, '"a","b"': None,
+        '[{"id":"a","id":"b"}]': "array", " [] ": "array", '{"a":{}}': "object", "null": "null", '"x"': "string", "-1.5e3": "number",
+        "true": "bool",
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", json_kind("t").alias("kind"))
+    assert {r.t: r.kind for r in rows.collect()} == cases
+
+
+def test_repeated_keys_keep_the_record(spark):
+    recs = documents.document_records(docs(spark, ['[{"id":"a","id":"b"}]']))
+    assert [r.id for r in documents.text_fields(recs, ["id"]).collect()] == ["b"]
+
+
+def test_documents_over_128_mb_keep_every_record(spark):
+    one = F.concat(F.lit('{"id":"x","note":"'), F.repeat(F.lit("n"), 1000), F.lit('"}'))
+    big = spark.range(1).select(F.concat(F.lit("["), F.array_join(F.array_repeat(one, 140_000), ","), F.lit("]")).alias("content"))
+    counts = documents.document_row_counts(big).select("parsed_rows", "is_corrupt").first()
+    assert tuple(counts) == (140_000, False)
 
 
 def test_schema_matches_the_json_reader(spark, data_dir):
@@ -155,3 +168,22 @@ def test_silver_refine_matches_python(spark, data_dir, tmp_area):
         rows = got.collect()
         assert {r.processed_at for r in rows} == {t.astimezone().replace(tzinfo=None)} or len({r.processed_at for r in rows}) == 1
         assert sorted((tuple(r)[:-1] for r in rows), key=repr) == sorted(want, key=repr)
+
+
+def test_silver_keeps_values_whatever_their_types(spark, tmp_area):
+    import datetime as dt
+
+    from tierlake.plans.jobs import refine_silver, refine_silver_files
+
+    ts = dt.datetime(2026, 7, 1)
+    cases = {
+        "mixed": (['[{"id": 3}, {"id": 2.5}, {"id": 40.0}]'], [("2.5", None), ("3", None), ("40.0", None)]),
+        "corrupt": (["junk"], [(None, "junk")]),
+        "case": (['[{"id": "a", "City": "X", "city": "Y", "run_id": 7}]'], [("a", None)]),
+    }
+    for name, (contents, want) in cases.items():
+        got = refine_silver(spark, docs(spark, contents), f"{tmp_area}/{name}", ts).select("id", "corrupt_record")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    spark.createDataFrame([('[{"id": 1, "state": "New  York"}]',)], "v string").write.text(tmp_area + "/files")
+    row = refine_silver_files(spark, tmp_area + "/files", tmp_area + "/from-files", run_ts=ts).first()
+    assert (row.id, row.state, row.city, row.record) == ("1", "new_york", None, '{"id":1,"state":"New  York"}')

@@ -110,3 +110,16 @@ def test_records_do_not_depend_on_page_size(spark, n, sizes):
     cut = FeedCut(feed(spark, pages))
     got = [json.loads(r.record) for r in cut.records().orderBy("page", "pos").collect()]
     assert got == items
+
+
+def test_a_restarted_run_without_records_drops_its_old_ones(spark, tmp_area):
+    import datetime as dt
+
+    from tierlake.plans.jobs import ingest_bronze, read_bronze
+
+    at = dt.datetime(2026, 1, 1)
+    schema = "response_id long, run_id long, attempt int, page int, status int, body string, fetched_at timestamp"
+    first = [(1, 5, 1, 1, 200, '[{"id":"a"}]', at), (2, 5, 1, 2, 200, "[]", at), (3, 6, 1, 1, 200, '[{"id":"b"}]', at), (4, 6, 1, 2, 200, "[]", at)]
+    ingest_bronze(spark.createDataFrame(first, schema), tmp_area + "/b")
+    ingest_bronze(spark.createDataFrame([*first[:2], (5, 5, 2, 1, 429, "{}", at)], schema), tmp_area + "/b")
+    assert [(r.run_id, r.record) for r in read_bronze(spark, tmp_area + "/b").collect()] == [(6, '{"id":"b"}')]

@@ -44,8 +44,7 @@ def test_latest_date_filter_reaches_the_scan(spark, sf001):
 def test_refine_and_publish_stay_in_the_jvm(spark, sf001):
     docs = tables.bronze_files(spark, sf001).select("file_id", "content")
     records = documents.document_records(docs, keep=["file_id"])
-    schema = documents.infer_schema(spark, records)
-    refined = refine_records(records, schema, dt.datetime(2026, 7, 1), keep=["file_id"])
+    refined = refine_records(records, dt.datetime(2026, 7, 1), keep=["file_id"])
     gold = directory_reports.type_location_counts(spark, sf001)
     for df in (refined, gold):
         plan = _plan(df)

@@ -12,7 +12,7 @@ from tierlake.functions.text import (
     type_key,
     unicode_lower,
 )
-from tierlake.functions.json import field_text, json_kind, parse_json_text
+from tierlake.functions.json import field_text, is_json, json_kind
 from tierlake.functions.geo import haversine_km, valid_coordinates
 from tierlake.functions.web import url_host
 
@@ -20,11 +20,11 @@ __all__ = [
     "field_text",
     "fold_accents",
     "haversine_km",
+    "is_json",
     "json_kind",
     "location_key",
     "name_key",
     "nfc",
-    "parse_json_text",
     "replace_runs",
     "slug",
     "strip_white",

@@ -35,7 +35,7 @@ def _tokens(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     # Word pairs and the last word of the name: type words come in pairs
     # ("brew house", "tap room") and usually end the name.
     name = F.regexp_extract_all(F.lower(F.coalesce(F.col("name"), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    pairs = F.arrays_zip(F.slice(name, 1, 1 << 16).alias("a"), F.slice(name, 2, 1 << 16).alias("b"))
+    pairs = F.arrays_zip(F.slice(name, F.lit(1), F.size(name)).alias("a"), F.slice(name, F.lit(2), F.size(name)).alias("b"))
     parts.append(
         F.transform(F.filter(pairs, lambda z: z["b"].isNotNull()), lambda z: F.concat(F.lit("pair:"), z["a"], F.lit(" "), z["b"]))
     )

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.json import array_elements, json_kind, object_entries
+from tierlake.functions.json import array_texts, field_text, json_kind, variant_kind
+from tierlake.sources.workspace import shared_root
 
 OK_STATUS = 200
 
@@ -35,22 +36,17 @@ def classify_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
     'object', 'string', 'number' or 'bool'. body_size is the number of
     elements of an array or keys of an object, else NULL.
     """
-    v = F.try_parse_json(F.col(body))
-    kind = F.when(F.col(body).isNull(), F.lit("missing")).otherwise(
-        F.coalesce(json_kind(v), F.lit("not_json"))
-    )
-    size = (
-        F.when(kind == "array", F.array_size(array_elements(v)))
-        .when(kind == "object", F.size(object_entries(v)))
-    )
+    text = F.col(body)
+    checked = pages.withColumn("body_kind", F.when(text.isNull(), "missing").otherwise(F.coalesce(json_kind(text), F.lit("not_json"))))
+    kind, bare = F.col("body_kind"), F.trim(text)
+    size = F.when(kind == "array", F.size(array_texts(text))).when(kind == "object", F.size(F.json_object_keys(text)))
     falsy_scalar = (
-        ((kind == "string") & (F.try_variant_get(v, "$", "string") == ""))
-        | ((kind == "number") & (F.try_variant_get(v, "$", "double") == 0.0))
-        | ((kind == "bool") & ~F.try_variant_get(v, "$", "boolean"))
+        ((kind == "string") & (bare == '""'))
+        | ((kind == "number") & (bare.try_cast("double") == 0.0))
+        | ((kind == "bool") & (bare == "false"))
     )
     return (
-        pages.withColumn("body_kind", kind)
-        .withColumn("body_size", size.cast("int"))
+        checked.withColumn("body_size", size.cast("int"))
         .withColumn("falsy_scalar", F.coalesce(falsy_scalar, F.lit(False)))
     )
 
@@ -148,6 +144,7 @@ class FeedCut:
         # One light row per run and page, used three times below: written
         # once to the checkpoint folder instead of re-scanning and re-parsing
         # the bodies for each use.
+        shared_root(pages.sparkSession)
         self.chosen = chosen_pages(self.classified).checkpoint()
         self.runs = cut_runs(self.chosen)
         self.kept = kept_pages(self.chosen, self.runs)
@@ -175,16 +172,15 @@ def explode_records(responses: DataFrame, body: str = "body") -> DataFrame:
     nulls, and 0.0 as a float); scalar elements are written as JSON.
     """
     keep = [c for c in responses.columns if c != body]
-    texts = F.from_json(F.col(body), "array<string>")
-    values = array_elements(F.try_parse_json(F.col(body)))
-    exploded = responses.select(
-        *keep, F.posexplode(F.arrays_zip(texts.alias("t"), values.alias("v"))).alias("pos", "e")
-    )
-    element = F.col("e.v")
-    kind = json_kind(element)
+    values = F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")
+    elements = F.when(json_kind(body) == "array", F.arrays_zip(array_texts(body).alias("t"), values.alias("v")))
+    exploded = responses.select(*keep, F.posexplode(elements).alias("pos", "e"))
+    # Only the parsed value tells a string from the JSON text it may hold; a
+    # body with repeated keys has none, and its records are objects.
+    scalar = F.coalesce(~variant_kind(F.col("e.v")).isin("object", "array"), F.lit(False))
     return exploded.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
-        F.try_variant_get(element, "$.id", "string").alias("brewery_id"),
-        F.when(kind.isin("object", "array"), F.col("e.t")).otherwise(F.to_json(element)).alias("record"),
+        F.when(~scalar, field_text("e.t", "id")).alias("brewery_id"),
+        F.when(scalar, F.to_json("e.v")).otherwise(F.col("e.t")).alias("record"),
     )

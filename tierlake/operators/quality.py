@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.text import slug, strip_white, type_key
 from tierlake.operators.aggregates import LOCATION
-from tierlake.operators.lookups import small_side
 
 
 def raw_values(df: DataFrame, cols: Sequence[str] = LOCATION) -> DataFrame:
@@ -64,7 +63,7 @@ def type_variants(df: DataFrame, types: DataFrame) -> DataFrame:
     """Every raw type spelling, its normal form, and whether that is known."""
     counts = df.groupBy(F.col("brewery_type").alias("raw_type")).agg(F.count(F.lit(1)).alias("record_count"))
     counts = counts.withColumn("normalized", type_key("raw_type"))
-    known = small_side(known_types(types))
+    known = (known_types(types))
     j = counts.join(known, counts.normalized == known._known, "left")
     return j.select("raw_type", "normalized", F.col("_known").isNotNull().alias("is_known"), "record_count")
 
@@ -75,7 +74,7 @@ def type_quarantine(df: DataFrame, types: DataFrame) -> tuple[DataFrame, DataFra
     Quarantined rows carry reason 'missing' (NULL or empty) or 'unknown'.
     Passed rows are the input rows unchanged.
     """
-    known = small_side(known_types(types).select("_known"))
+    known = (known_types(types).select("_known"))
     norm = type_key("brewery_type")
     j = df.withColumn("_norm", norm).join(known, F.col("_norm") == F.col("_known"), "left")
     reason = (

@@ -135,11 +135,3 @@ def first_listing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return chosen.groupBy(BREWERY).agg(
         F.min_by(F.struct(DATE, *cols), F.col(DATE)).alias("f")
     ).select(BREWERY, "f.*")
-
-
-def current_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Breweries of the greatest snapshot date, each with its chosen row's
-    columns on that date and first_seen, its smallest snapshot date."""
-    first = df.groupBy(BREWERY).agg(F.min(DATE).alias("first_seen"))
-    current = chosen_rows(latest_rows(df).select(BREWERY, DATE, "landed_at", "record_id", *cols))
-    return current.join(first, BREWERY).select(BREWERY, *cols, "first_seen")

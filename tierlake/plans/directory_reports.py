@@ -29,7 +29,6 @@ from tierlake.functions.web import url_host
 from tierlake.operators import geo, matching, quality, sketches, snapshots as snap
 from tierlake.operators.aggregates import LOCATION, count_by, rollup_counts, with_location_keys
 from tierlake.operators.checks import describe_schema, preview, row_counts
-from tierlake.operators.lookups import small_side
 from tierlake.sources import tables
 from tierlake.sources.workspace import new_area
 
@@ -183,7 +182,7 @@ def open_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country key: distinct open breweries and the others."""
     df = _current(spark, root, "brewery_id", "brewery_type", "country")
     df = df.select("brewery_id", location_key("country").alias("country"), type_key("brewery_type").alias("t"))
-    types = small_side(tables.brewery_types(spark, root).where(F.col("is_open")).select(
+    types = (tables.brewery_types(spark, root).where(F.col("is_open")).select(
         F.col("brewery_type").alias("t"), F.lit(1).alias("open")
     ))
     flagged = df.join(types, "t", "left")
@@ -201,7 +200,7 @@ def alias_resolved(spark: SparkSession, root: str) -> DataFrame:
     out = df
     for col in ("country", "state"):
         clean = strip_white(nfc(col))
-        lookup = small_side(aliases.where(F.col("kind") == col).select(
+        lookup = (aliases.where(F.col("kind") == col).select(
             F.col("alias").alias(f"_a_{col}"), F.col("canonical").alias(f"_k_{col}")
         ))
         out = out.withColumn(f"_v_{col}", clean).join(lookup, F.col(f"_v_{col}") == F.col(f"_a_{col}"), "left")
@@ -365,7 +364,7 @@ def predicted_types(spark: SparkSession, root: str, model_path: str | None = Non
     from tierlake.operators import classify
 
     df = _snap(spark, root)
-    known = small_side(tables.brewery_types(spark, root).select(F.col("brewery_type").alias("label_type")))
+    known = (tables.brewery_types(spark, root).select(F.col("brewery_type").alias("label_type")))
     labelled = df.withColumn("label_type", type_key("brewery_type")).join(known, "label_type", "left_semi")
     model = classify.train(labelled.where(~classify.held_out()))
     path = model_path or new_area(spark, "type_model")

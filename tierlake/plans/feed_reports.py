@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.json import object_entries, json_kind
+from tierlake.functions.json import object_entries, variant_kind
 from tierlake.operators import sketches
 from tierlake.operators.pages import FeedCut, classify_bodies, distinct_responses, explode_records
 from tierlake.plans.jobs import ingest_bronze
@@ -54,14 +54,12 @@ def bronze_records(spark: SparkSession, root: str, bronze_path: str | None = Non
 def resumed_runs(spark: SparkSession, root: str, bronze_path: str | None = None) -> DataFrame:
     """Rebuild the raw snapshots of runs fetched in more than one attempt.
 
-    The whole feed is ingested once; then only the restarted runs are
-    ingested again, replacing just their snapshots. Since each page is
+    Only those runs are ingested, replacing just their snapshots. Since each page is
     taken from its highest attempt, a restart that resumed after the last
     landed page equals one that refetched from page 1.
     """
     pages = _pages(spark, root)
     path = bronze_path or new_area(spark, "bronze")
-    ingest_bronze(pages, path)
     restarted = (
         distinct_responses(pages.select("response_id", "run_id", "attempt"))
         .groupBy("run_id")
@@ -125,10 +123,10 @@ def non_json_quarantine(spark: SparkSession, root: str, quarantine_path: str | N
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per run and top-level field of its raw records: counts by JSON value kind."""
-    records = FeedCut(_pages(spark, root)).records().select("run_id", F.try_parse_json("record").alias("r"))
+    records = FeedCut(_pages(spark, root)).records().select("run_id", F.col("record").alias("r"))
     per_run = records.groupBy("run_id").agg(F.count(F.lit(1)).alias("_records"))
     entries = records.select("run_id", F.explode(object_entries("r")).alias("field", "v"))
-    kind = json_kind(F.col("v"))
+    kind = variant_kind(F.col("v"))
     def n(*kinds):
         return F.sum(kind.isin(*kinds).cast("long"))
     counts = entries.groupBy("run_id", "field").agg(
@@ -188,12 +186,10 @@ def feed_archive_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_lines_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write every run's records as JSON Lines twice (the second replaces
-    the first) and read the lines back: run_id, record."""
+    """Write every run's records as JSON Lines and read the lines back: run_id, record."""
     records = FeedCut(_pages(spark, root)).records()
     path = path or new_area(spark, "raw_lines")
     storage.write_json_lines(records, path, "record", partition_by=["run_id"])
-    storage.write_json_lines(records, path, "record", partition_by=["run_id"])
     return storage.read_json_lines(spark, path, "record", {"run_id": "bigint"})
 
 
@@ -221,7 +217,7 @@ def run_type_mix(spark: SparkSession, root: str) -> DataFrame:
     from tierlake.functions.text import type_key
 
     records = FeedCut(_pages(spark, root)).records().select(
-        "run_id", type_key(field_text(F.try_parse_json("record"), "brewery_type")).alias("brewery_type")
+        "run_id", type_key(field_text("record", "brewery_type")).alias("brewery_type")
     )
     per_type = records.groupBy("run_id", "brewery_type").agg(F.count(F.lit(1)).alias("records"))
     per_run = per_type.groupBy("run_id").agg(F.sum("records").alias("_n"))

@@ -9,6 +9,7 @@ one run can be told apart from those of another.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -16,11 +17,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.functions.json import record_fields
 from tierlake.operators.aggregates import LOCATION, count_tables, with_location_keys
 from tierlake.operators.checks import require_rows
 from tierlake.operators.pages import FeedCut
 from tierlake.sources import storage
-from tierlake.sources.documents import document_records, infer_schema, typed_fields
+from tierlake.sources.documents import document_records, read_document_files
 
 
 def now_utc() -> datetime:
@@ -84,6 +86,18 @@ class TruncatedFeedError(RuntimeError):
     """A run's feed ended on an error reply, so its snapshot is partial."""
 
 
+def ledger_path(bronze_path: str) -> str:
+    """Where the outcome of each run's ingests is kept, beside the snapshots."""
+    return f"{bronze_path.rstrip('/')}_runs"
+
+
+def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Raw records (run_id, record) of every run whose latest ingest kept a page."""
+    latest = spark.read.parquet(ledger_path(bronze_path)).groupBy("run_id").agg(F.max_by("kept_pages", "ingest").alias("kept"))
+    lines = storage.read_json_lines(spark, bronze_path, "record", {"run_id": "bigint"})
+    return lines.join(latest.where("kept > 0").select("run_id"), "run_id", "left_semi")
+
+
 def ingest_bronze(pages: DataFrame, bronze_path: str, on_truncated: str = "keep") -> IngestResult:
     """Cut every run's landed responses at its end page and write each run's
     raw snapshot as JSON Lines (one record per line, every field and null
@@ -103,28 +117,37 @@ def ingest_bronze(pages: DataFrame, bronze_path: str, on_truncated: str = "keep"
         raise TruncatedFeedError("a run's feed ended on an error reply")
     records = cut.records()
     storage.write_json_lines(records, bronze_path, "record", partition_by=["run_id"])
+    # Written last: a run that now keeps no page writes no records, and only
+    # this entry says that its earlier snapshot no longer counts.
+    ingested = cut.runs.select("run_id", "kept_pages", F.lit(time.time_ns()).alias("ingest"))
+    ingested.write.mode("append").parquet(ledger_path(bronze_path))
     return IngestResult(records=records, page_counts=cut.page_counts(), runs=cut.runs)
 
 
 # --- silver -----------------------------------------------------------------
 
 
+# Record fields that silver holds as columns of their own, besides the location.
+RECORD_FIELDS = ("id", "name", "brewery_type")
+
+
 def refine_records(
     records: DataFrame,
-    schema: Sequence[tuple[str, str]],
     run_ts: datetime,
     location_cols: Sequence[str] = LOCATION,
     keep: Sequence[str] = (),
+    fields: Sequence[str] = RECORD_FIELDS,
 ) -> DataFrame:
-    """Typed record fields, location keys (slug, '' as NULL) and processed_at."""
-    names = [n for n, _ in schema if n != "_corrupt_record"]
-    missing = [c for c in location_cols if c not in names]
-    if missing:
-        raise ValueError(f"records lack location fields {missing}")
-    typed = typed_fields(records, schema)
-    cols = [*keep, *[n for n in names if n not in location_cols], "corrupt_record", *location_cols]
-    refined = with_location_keys(typed.select(*cols), location_cols)
-    return refined.withColumn("processed_at", F.lit(run_ts))
+    """Record fields as text, location keys (slug, '' as NULL), processed_at,
+    and `record`, the whole record as JSON text.
+
+    No column's type depends on the data: numbers keep the form they were
+    written in, and every field of the record stays readable in `record`.
+    """
+    found = record_fields("record_text", [*fields, *location_cols])
+    cols = [found[c].alias(c) for c in (*fields, *location_cols)]
+    refined = records.select(*keep, *cols, F.col("record_text").alias("record"), "corrupt_record")
+    return with_location_keys(refined, location_cols).withColumn("processed_at", F.lit(run_ts))
 
 
 def refine_silver(
@@ -135,33 +158,29 @@ def refine_silver(
     location_cols: Sequence[str] = LOCATION,
     keep: Sequence[str] = (),
     partition_depth: int | None = None,
-    schema: Sequence[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Parse raw snapshot documents (rows of `content`), keep malformed ones
     as corrupt rows, key locations and replace the silver table, partitioned
     by the location keys (or by the first partition_depth of them).
 
-    Column types are inferred in one pass over the documents, as a JSON
-    reader does, unless `schema` ((field, type) pairs) is given; the write
-    is a second pass. Fails before writing when no rows were read (the
-    check stops at the first row). Returns the table as read back, keys
-    typed as strings.
+    Fails before writing when no rows were read (the check stops at the first
+    row). Returns the table as read back, keys typed as strings.
     """
-    run_ts = run_ts or now_utc()
     records = document_records(docs, keep=keep)
     require_rows(records, "bronze layer")
-    schema = schema or infer_schema(spark, records)
-    refined = refine_records(records, schema, run_ts, location_cols, keep)
+    refined = refine_records(records, run_ts or now_utc(), location_cols, keep)
     keys = list(location_cols[: partition_depth or len(location_cols)])
     storage.write_partitioned(refined, silver_path, keys)
     return storage.read_partitioned(spark, silver_path, keys)
 
 
-def refine_silver_files(spark: SparkSession, bronze_path: str, silver_path: str, **kw) -> DataFrame:
-    """refine_silver over a folder of raw snapshot files."""
+def refine_silver_files(
+    spark: SparkSession, bronze_path: str, silver_path: str, skip_unreadable: bool = True, **kw
+) -> DataFrame:
+    """refine_silver over a folder of raw snapshot files, by default without
+    the files that cannot be read."""
     storage.require_input(spark, bronze_path, "text")
-    docs = spark.read.text(bronze_path, wholetext=True).select(F.col("value").alias("content"))
-    return refine_silver(spark, docs, silver_path, **kw)
+    return refine_silver(spark, read_document_files(spark, bronze_path, skip_unreadable), silver_path, **kw)
 
 
 # --- gold -------------------------------------------------------------------
@@ -238,16 +257,11 @@ def refresh(spark: SparkSession, pages: DataFrame, config: LakeConfig, run_ts: d
     """
     run_ts = run_ts or now_utc()
     ingest_bronze(pages, config.bronze)
-    lines = storage.read_json_lines(spark, config.bronze, "record", {"run_id": "bigint"})
-    records = lines.select(
-        "run_id",
-        F.try_parse_json("record").alias("record"),
-        F.col("record").alias("record_text"),
-        F.lit(None).cast("string").alias("corrupt_record"),
+    records = read_bronze(spark, config.bronze).select(
+        "run_id", F.col("record").alias("record_text"), F.lit(None).cast("string").alias("corrupt_record")
     )
     require_rows(records, "bronze layer")
-    schema = infer_schema(spark, records)
-    refined = refine_records(records, schema, run_ts, config.location_cols, keep=["run_id"])
+    refined = refine_records(records, run_ts, config.location_cols, keep=["run_id"])
     storage.write_partitioned(refined, config.silver, list(config.location_cols))
     silver = storage.read_partitioned(spark, config.silver, list(config.location_cols))
     return publish_gold(spark, silver, config, run_ts, extra_keys=["run_id"])

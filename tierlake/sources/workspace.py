@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder if unset."""
+    """The session's checkpoint folder. Where none is set, a session on one
+    machine gets a new local folder, and one on a cluster an error."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured is None and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tierlake-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
