@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding over a word lattice.
 
-A text is cut into words that no piece reaches across, and each distinct word
-is encoded once. All its substrings up to the longest piece are looked up in
-the piece table; those found are the edges of a lattice, grouped by where they
-end. A Viterbi pass folds the ends from left to right and keeps the one edge
-with which a valid path can end there.
+A text is cut wherever no piece reaches across. All substrings of the words
+between the cuts, up to the longest piece, are looked up in the piece table;
+those found are the edges of a lattice, grouped by where they end. A Viterbi
+pass folds the ends from left to right, for all words at once, and keeps the
+one edge with which a valid path can end there.
 
 For a byte-pair model a path is valid if each piece and its neighbour stay as
 they are when their joined text is merged by the model's own priorities.
@@ -16,18 +16,26 @@ them: at no time may joining the parts there come before the next growth.
 from __future__ import annotations
 
 import os
-import re
-from dataclasses import dataclass, field
-from itertools import chain
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 SPACE = "▁"
-# Encoded words and checked neighbours that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+# Characters that are encoded at a time, which bounds a task's memory; a longer text is taken whole.
+CHUNK_CHARS = 1 << 20
+# Checked neighbours that a task remembers before it starts afresh.
+REMEMBERED = 2_000_000
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in the sorted keys, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 @dataclass
@@ -37,20 +45,44 @@ class PieceTable:
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
-    words: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    stays: dict[tuple[str, str], bool] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        # Every start of a piece, and whether it is one itself.
-        self.starts = {p[:i]: False for p in self.ids for i in range(1, len(p))} | dict.fromkeys(self.ids, True)
-        # Neighbouring characters inside pieces; no piece reaches across others.
-        self.inner_pairs = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.halves = {p: self.last_merge(p) for p in self.ids if len(p) > 1}
-        self.texts = [b""] * (max(*self.ids.values(), *self.byte_ids) + 1)
+        # Piece 0 is a character that no piece has; merging never gives some others.
+        self.pieces = ["", *(p for p in self.ids if len(p) == 1 or self.halves[p])]
+        self.lengths = np.array([1, *map(len, self.pieces[1:])], np.int32)
+        self.numbers = np.array([-1, *(self.ids[p] for p in self.pieces[1:])], np.int32)
+
+        self.chars = np.array(sorted({ord(c) for p in self.ids for c in p}), np.int64)
+        if not all(chr(c) in self.ids for c in self.chars):
+            raise ValueError("a character of a piece is no piece itself")
+        code = {chr(c): i + 1 for i, c in enumerate(self.chars.tolist())}
+        self.width = len(code) + 1
+        inner = {code[a] * self.width + code[b] for p in self.ids for a, b in zip(p, p[1:])}
+        self.inner_pairs = np.array(sorted(inner | {-1}), np.int64)
+
+        # Starts of pieces as a tree: (node, character) leads to the next node.
+        nodes = {c: i for c, i in code.items()}
+        steps = {-1: 0}
+        for piece in self.pieces[1:]:
+            for i in range(2, len(piece) + 1):
+                node = nodes.setdefault(piece[:i], len(nodes) + 1)
+                steps[nodes[piece[: i - 1]] * self.width + code[piece[i - 1]]] = node
+        self.step_keys = np.array(sorted(steps), np.int64)
+        self.step_nodes = np.array([steps[k] for k in self.step_keys.tolist()], np.int64)
+        self.node_piece = np.zeros(len(nodes) + 1, np.int32)
+        for i, piece in enumerate(self.pieces[1:], 1):
+            self.node_piece[nodes[piece]] = i
+        self.pair_keys, self.pair_stays = np.array([-1], np.int64), np.array([False])
+
+        texts = [b""] * (max(*self.ids.values(), *self.byte_ids) + 1)
         for piece, i in self.ids.items():
-            self.texts[i] = piece.replace(SPACE, " ").encode("utf-8")
+            texts[i] = piece.replace(SPACE, " ").encode("utf-8")
         for byte, i in enumerate(self.byte_ids):
-            self.texts[i] = bytes([byte])
+            texts[i] = bytes([byte])
+        self.text_sizes = np.array([len(t) for t in texts], np.int64)
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
+        self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
 
     def last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge ends in the piece, or None if merging its
@@ -72,20 +104,7 @@ class PieceTable:
         return out[::-1]
 
     def neighbours(self, left: str, right: str) -> bool:
-        """Whether both pieces stay as they are side by side; left may be empty."""
-        key = (left, right)
-        known = self.stays.get(key)
-        if known is None:
-            if len(self.stays) >= REMEMBERED:
-                self.stays.clear()
-            known = self.stays[key] = self._neighbours(left, right)
-        return known
-
-    def _neighbours(self, left: str, right: str) -> bool:
-        if len(right) > 1 and self.halves[right] is None:
-            return False
-        if not left:
-            return True
+        """Whether both pieces stay as they are side by side."""
         a, b = self.growth(left, 1), self.growth(right, 0)
         i = j = 0
         while True:
@@ -102,55 +121,96 @@ class PieceTable:
             else:
                 j += 1
 
-    def encode_part(self, part: str) -> list[int]:
-        """Fold the lattice of a stretch of text; last[j] is where the piece ending at j starts."""
-        n = len(part)
-        edges: list[list[int]] = [[] for _ in range(n + 1)]
-        for i in range(n):
-            edges[i + 1].append(i)
-            if part[i] in self.starts:
-                for j in range(i + 2, n + 1):
-                    whole = self.starts.get(part[i:j])
-                    if whole is None:
-                        break
-                    if whole:
-                        edges[j].append(i)
-        last = [0] * (n + 1)
-        for j in range(1, n + 1):
-            for i in edges[j]:
-                if self.neighbours(part[last[i] : i], part[i:j]):
-                    last[j] = i
-                    break
-        out: list[int] = []
-        j = n
-        while j:
-            piece, j = part[last[j] : j], last[j]
-            known = self.ids.get(piece)
-            out.extend([known] if known is not None else [self.byte_ids[b] for b in reversed(piece.encode("utf-8"))])
-        return out[::-1]
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        known = self.words.get(word)
-        if known is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.inner_pairs]
-            if cuts:
-                parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
-                known = tuple(chain.from_iterable(map(self.encode_word, parts)))
+    def stay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """neighbours() for arrays of piece numbers; next to piece 0 all stay."""
+        keys = left.astype(np.int64) * len(self.pieces) + right
+        at, known = find(self.pair_keys, keys)
+        if not known.all():
+            new = np.unique(keys[~known])
+            pairs = [(self.pieces[k // len(self.pieces)], self.pieces[k % len(self.pieces)]) for k in new.tolist()]
+            stays = np.array([not a or not b or self.neighbours(a, b) for a, b in pairs])
+            if len(self.pair_keys) < REMEMBERED:
+                new, stays = np.append(self.pair_keys, new), np.append(self.pair_stays, stays)
             else:
-                known = tuple(self.encode_part(word))
-            self.words[word] = known
-        return known
+                old = np.unique(keys[known], return_index=True)
+                new, stays = np.append(old[0], new), np.append(self.pair_stays[at[known][old[1]]], stays)
+            order = np.argsort(new, kind="stable")
+            self.pair_keys, self.pair_stays = new[order], stays[order]
+            at, _ = find(self.pair_keys, keys)
+        return self.pair_stays[at]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        ends = np.cumsum([len(t) for t in marked])
+        whole = "".join(marked)
+        n = len(whole)
+        if not n:
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        at, known = find(self.chars, np.frombuffer(whole.encode("utf-32-le"), np.uint32).astype(np.int64))
+        chars = np.where(known, at + 1, 0)
+
+        cut = np.ones(n + 1, bool)
+        cut[1:n] = ~find(self.inner_pairs, chars[:-1] * self.width + chars[1:])[1]
+        cut[ends] = cut[0] = True
+        cuts = np.flatnonzero(cut)
+        word = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        word_start, word_end = cuts[:-1][word], cuts[1:][word]
 
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        words = re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))
-        return np.fromiter(chain.from_iterable(map(self.encode_word, words)), np.int32)
+        # Edges of the lattice: every piece at every place, by growing length.
+        start, node = np.arange(n), chars
+        edges = [(start, self.node_piece[node])]
+        size = 1
+        while len(start):
+            size += 1
+            inside = start + size <= word_end[start]
+            start, node = start[inside], node[inside]
+            at, known = find(self.step_keys, node * self.width + chars[start + size - 1])
+            start, node = start[known], self.step_nodes[at[known]]
+            piece = self.node_piece[node]
+            edges.append((start[piece > 0], piece[piece > 0]))
+        start, piece = (np.concatenate(x) for x in zip(*edges))
+        end = start + self.lengths[piece]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        # The fold: last[j] is the piece with which a valid path ends at j.
+        depth = end - word_start[start]
+        narrow = np.uint16 if depth.max() < 1 << 16 else np.int64  # sorts much faster
+        order = np.argsort(depth.astype(narrow), kind="stable")
+        last = np.zeros(n + 1, np.int32)
+        first = start == word_start[start]
+        for level in np.split(order, np.cumsum(np.bincount(depth))[:-1]):
+            left = np.where(first[level], 0, last[start[level]])
+            level = level[self.stay(left, piece[level])]
+            last[end[level]] = piece[level]
+
+        chosen = np.full(n, -1, np.int32)
+        here = cuts[1:]
+        while len(here):
+            ending = last[here]
+            here = here - self.lengths[ending]
+            chosen[here] = ending
+            here = here[~cut[here]]
+        starts = np.flatnonzero(chosen >= 0)
+        ids = self.numbers[chosen[starts]]
+        widths = np.ones(len(ids), np.int64)
+        strange = {i: whole[starts[i]].encode("utf-8") for i in np.flatnonzero(ids < 0).tolist()}
+        for i, char in strange.items():
+            widths[i] = len(char)
+        places = np.cumsum(widths) - widths
+        ids = np.repeat(ids, widths)
+        for i, char in strange.items():
+            ids[places[i] : places[i] + len(char)] = [self.byte_ids[b] for b in char]
+        bounds = np.append(places, len(ids))[np.searchsorted(starts, ends)]
+        return ids, np.diff(bounds, prepend=0)
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts that rows of ids stand for."""
+        sizes = self.text_sizes[ids]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.text_starts[ids] - (ends - sizes), sizes)
+        whole = self.text_bytes[shift + np.arange(len(shift))].tobytes()
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(counts))].tolist()
+        return [whole[a + 1 : b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
 
 
 def read_pieces(model: str | None = None) -> PieceTable:
@@ -164,26 +224,55 @@ def read_pieces(model: str | None = None) -> PieceTable:
     return PieceTable(ids, {p: sp.get_score(i) for p, i in ids.items()}, [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
 
-def encoded(text: Column, table: PieceTable) -> Column:
-    """Token ids of a text; empty text has none, null stays null."""
-
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else table.encode(t) for t in texts])
+def tokenize(
+    docs: DataFrame, table: PieceTable, text_col: str = "text", ids_col: str = "token_ids", restored_col: str | None = None
+) -> DataFrame:
+    """The documents with their token ids and, if restored_col is named,
+    whether decoding these gives the text back. Empty text has no ids, null
+    text null ones. The new columns replace others of their names."""
+    added = [ids_col, *([restored_col] if restored_col else [])]
+    rest = docs.drop(*added)
+    schema = T.StructType([*rest.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
+    if restored_col:
+        schema.add(restored_col, T.BooleanType())
 
-    return of(text)
+    def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = pa.compute.utf8_length(batch[text_col]).fill_null(0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes + 1) // CHUNK_CHARS
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                yield batch.slice(a, b - a)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                texts = part[text_col].to_pylist()
+                ids, counts = table.encode([t or "" for t in texts])
+                offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+                missing = pa.array([t is None for t in texts])
+                columns = [*part.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)]
+                if restored_col:
+                    back = table.decode(ids, counts)
+                    columns.append(pa.array([a == (b or "") for a, b in zip(back, texts)]))
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *added])
 
-def decoded(ids: Column, table: PieceTable) -> Column:
-    """The text that token ids stand for; null stays null."""
+    return rest.mapInArrow(encode, schema)
 
-    @F.pandas_udf("string")
-    def of(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else table.decode(np.asarray(r)) for r in rows], dtype=object)
 
-    return of(ids)
+def detokenize(docs: DataFrame, table: PieceTable, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
+    """The documents with the text that their token ids stand for; null ids give null."""
+    rest = docs.drop(text_col)
+    schema = T.StructType([*rest.schema.fields, T.StructField(text_col, T.StringType())])
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                rows = part[ids_col].to_pylist()
+                counts = np.array([len(r or ()) for r in rows], np.int64)
+                ids = np.concatenate([np.empty(0, np.int64), *(np.array(r, np.int64) for r in rows if r)])
+                texts = [None if r is None else t for r, t in zip(rows, table.decode(ids.astype(np.int64), counts))]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, text_col])
 
-def tokenize(docs: DataFrame, table: PieceTable, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """The documents with a column of token ids, which replaces one of that name."""
-    return docs.withColumn(ids_col, encoded(F.col(text_col), table))
+    return rest.mapInArrow(decode, schema)

@@ -92,10 +92,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding gives the text back."""
-    table = pieces.read_pieces()
-    docs = pieces.tokenize(load_table(spark, root, "documents").select("doc_id", "text"), table)
-    restored = pieces.decoded(F.col("token_ids"), table).eqNullSafe(F.col("text"))
-    return docs.select("doc_id", "token_ids", restored.alias("restored"))
+    docs = load_table(spark, root, "documents").select("doc_id", "text")
+    return pieces.tokenize(docs, pieces.read_pieces(), restored_col="restored").drop("text")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ from tierlake.llm.groups import landed
 
 # Words whose scores a Python worker remembers before it starts afresh.
 REMEMBERED = 500_000
+# Runs of a text that are pooled for its score, so that length alone never adds up to toxicity.
+STRONGEST = 8
 
 
 def subwords(word: bytes, buckets: int) -> list[int]:
@@ -65,7 +67,8 @@ class ToxicityModel:
             starts = np.arange(0, len(words), run)
             sizes = np.diff(np.append(starts, len(words)))
             odds = np.add.reduceat(scores, starts) / np.maximum(sizes, run) + bias
-            return float(1 / (1 + np.exp(-np.clip(np.logaddexp.reduce(odds), -50, 50))))
+            strongest = np.sort(odds)[-STRONGEST:]
+            return float(1 / (1 + np.exp(-np.clip(np.logaddexp.reduce(strongest), -50, 50))))
 
         @F.pandas_udf("double")
         def scored(texts: pd.Series) -> pd.Series:
@@ -78,7 +81,7 @@ def train(
     texts: list[str], toxic: np.ndarray, buckets: int = 1 << 17, size: int = 4, run: int = 8, steps: int = 160, seed: int = 7
 ) -> ToxicityModel:
     """Fit the model on texts in memory; toxic holds 0 or 1 for each. Without
-    any word to learn from, every text gets the same low score."""
+    any word to learn from, every text scores low."""
     if not any(text_words(t) for t in texts):
         return ToxicityModel(np.zeros(1, np.float32), -5.0, run)
     rng = np.random.default_rng(seed)
