@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 # Characters that are encoded at a time, which bounds a task's memory; a longer text is taken whole.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 # Checked neighbours that a task remembers before it starts afresh.
 REMEMBERED = 2_000_000
 
