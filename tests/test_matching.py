@@ -87,3 +87,12 @@ def test_fuzzy_clusters_on_current_listings(spark, sf001):
     chosen = with_location_keys(snap.chosen_rows(df)).where(F.col("city").isNotNull())
     rows = [(r.brewery_id, r.country, r.state, r.city, r.name) for r in chosen.collect()]
     assert got == brute_clusters(rows)
+
+
+def test_equal_names_and_null_states_link_without_all_pairs(spark):
+    names = spark.range(3000).select(
+        F.format_string("%05d", "id").alias("brewery_id"), F.lit(None).cast("string").alias("state"),
+        F.lit("c").alias("country"), F.lit("x").alias("city"), F.lit("Ard Ale").alias("name"),
+    )
+    clusters = fuzzy_clusters(names)
+    assert [tuple(r) for r in clusters.groupBy("cluster_id", "cluster_size").count().collect()] == [("00000", 3000, 3000)]
