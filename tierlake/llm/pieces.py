@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding over a word lattice.
 
-A text is cut wherever no piece reaches across. All substrings of the words
-between the cuts, up to the longest piece, are looked up in the piece table;
-those found are the edges of a lattice, grouped by where they end. A Viterbi
-pass folds the ends from left to right, for all words at once, and keeps the
-one edge with which a valid path can end there.
+A text is cut wherever no piece reaches across. All substrings of the distinct
+words between the cuts, up to the longest piece, are looked up in the piece
+table; those found are the edges of a lattice, grouped by where they end. A
+Viterbi pass folds the ends from left to right, for all words at once, and keeps
+the one edge with which a valid path can end there. A task remembers the words
+it has encoded, so frequent ones are folded once.
 
 For a byte-pair model a path is valid if each piece and its neighbour stay as
 they are when their joined text is merged by the model's own priorities.
@@ -16,8 +17,10 @@ them: at no time may joining the parts there come before the next growth.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from pyspark.sql import types as T
 SPACE = "▁"
 # Characters that are encoded at a time, which bounds a task's memory; a longer text is taken whole.
 CHUNK_CHARS = 1 << 18
-# Checked neighbours that a task remembers before it starts afresh.
+# Checked neighbours, and characters of encoded words, that a task remembers before it starts afresh.
 REMEMBERED = 2_000_000
 
 
@@ -38,6 +41,14 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == wanted
 
 
+class Numbered(dict):
+    """Words with their numbers, in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 @dataclass
 class PieceTable:
     """Pieces with their ids and scores, and the ids of the 256 byte pieces."""
@@ -53,13 +64,18 @@ class PieceTable:
         self.lengths = np.array([1, *map(len, self.pieces[1:])], np.int32)
         self.numbers = np.array([-1, *(self.ids[p] for p in self.pieces[1:])], np.int32)
 
-        self.chars = np.array(sorted({ord(c) for p in self.ids for c in p}), np.int64)
-        if not all(chr(c) in self.ids for c in self.chars):
+        chars = sorted({c for p in self.ids for c in p})
+        if not all(c in self.ids for c in chars):
             raise ValueError("a character of a piece is no piece itself")
-        code = {chr(c): i + 1 for i, c in enumerate(self.chars.tolist())}
+        code = {c: i + 1 for i, c in enumerate(chars)}
+        self.codes = np.zeros(sys.maxunicode + 1, np.uint16)
+        self.codes[[ord(c) for c in chars]] = list(code.values())
         self.width = len(code) + 1
-        inner = {code[a] * self.width + code[b] for p in self.ids for a, b in zip(p, p[1:])}
-        self.inner_pairs = np.array(sorted(inner | {-1}), np.int64)
+        # One bit for each pair of characters: whether a piece has them side by side.
+        inner = np.zeros(self.width**2, bool)
+        inner[[code[a] * self.width + code[b] for p in self.ids for a, b in zip(p, p[1:])]] = True
+        self.inner_pairs = np.packbits(inner, bitorder="little")
+        self.forget_words()
 
         # Starts of pieces as a tree: (node, character) leads to the next node.
         nodes = {c: i for c, i in code.items()}
@@ -139,6 +155,14 @@ class PieceTable:
             at, _ = find(self.pair_keys, keys)
         return self.pair_stays[at]
 
+    def forget_words(self) -> None:
+        self.words = Numbered()
+        self.word_ids, self.word_sizes, self.word_chars = np.empty(0, np.int32), np.empty(0, np.int64), 0
+
+    def char_codes(self, text: str) -> np.ndarray:
+        """A number for each character, 0 for one that no piece has."""
+        return self.codes[np.frombuffer(text.encode("utf-32-le"), np.uint32)].astype(np.int64)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
@@ -147,14 +171,38 @@ class PieceTable:
         n = len(whole)
         if not n:
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-        at, known = find(self.chars, np.frombuffer(whole.encode("utf-32-le"), np.uint32).astype(np.int64))
-        chars = np.where(known, at + 1, 0)
-
+        chars = self.char_codes(whole)
+        pairs = chars[:-1] * self.width + chars[1:]
         cut = np.ones(n + 1, bool)
-        cut[1:n] = ~find(self.inner_pairs, chars[:-1] * self.width + chars[1:])[1]
+        cut[1:n] = (self.inner_pairs[pairs >> 3] >> (pairs & 7).astype(np.uint8)) & 1 == 0
         cut[ends] = cut[0] = True
         cuts = np.flatnonzero(cut)
-        word = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        places = cuts.tolist()
+        words = [whole[a:b] for a, b in zip(places, places[1:])]
+
+        if self.word_chars > REMEMBERED:
+            self.forget_words()
+        known = len(self.words)
+        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        if len(self.words) > known:
+            new = list(islice(self.words, known, None))
+            ids, sizes = self.fold(new)
+            self.word_ids, self.word_sizes = np.append(self.word_ids, ids), np.append(self.word_sizes, sizes)
+            self.word_chars += sum(map(len, new))
+        sizes = self.word_sizes[numbers]
+        done = np.cumsum(sizes)
+        shift = np.repeat((np.cumsum(self.word_sizes) - self.word_sizes)[numbers] - (done - sizes), sizes)
+        ids = self.word_ids[shift + np.arange(len(shift))]
+        return ids, np.diff(np.append(0, done)[np.searchsorted(cuts, ends)], prepend=0)
+
+    def fold(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        whole = "".join(words)
+        n, chars = len(whole), self.char_codes(whole)
+        cuts = np.cumsum([0, *map(len, words)])
+        cut = np.zeros(n + 1, bool)
+        cut[cuts] = True
+        word = np.repeat(np.arange(len(words)), np.diff(cuts))
         word_start, word_end = cuts[:-1][word], cuts[1:][word]
 
         # Edges of the lattice: every piece at every place, by growing length.
@@ -200,8 +248,8 @@ class PieceTable:
         ids = np.repeat(ids, widths)
         for i, char in strange.items():
             ids[places[i] : places[i] + len(char)] = [self.byte_ids[b] for b in char]
-        bounds = np.append(places, len(ids))[np.searchsorted(starts, ends)]
-        return ids, np.diff(bounds, prepend=0)
+        bounds = np.append(places, len(ids))[np.searchsorted(starts, cuts)]
+        return ids, np.diff(bounds)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts that rows of ids stand for."""
