@@ -38,6 +38,22 @@ def text_words(text: bytes | str | None) -> list[bytes]:
     return (text.encode("utf-8") if isinstance(text, str) else text).lower().split()
 
 
+class WordScores(dict):
+    """Each word's share of the log-odds, worked out when it is first asked for."""
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights = weights
+        self.listed = weights.tolist()  # a list is faster than an array for a few numbers
+
+    def __missing__(self, word: bytes) -> float:
+        grams = subwords(word, len(self.listed))
+        score = self[word] = sum(map(self.listed.__getitem__, grams)) / len(grams)
+        return score
+
+    def __reduce__(self) -> tuple:
+        return WordScores, (self.weights,)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Each bucket's share of the log-odds, and the bias."""
@@ -48,22 +64,15 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic; that of no words for null or empty text."""
-        weights, bias, run = self.weights, self.bias, self.run
-        seen: dict[bytes, float] = {}
-
-        def word_score(word: bytes) -> float:
-            got = seen.get(word)
-            if got is None:
-                if len(seen) >= REMEMBERED:
-                    seen.clear()
-                got = seen[word] = float(weights[subwords(word, len(weights))].mean())
-            return got
+        bias, run, seen = self.bias, self.run, WordScores(self.weights)
 
         def of(text: bytes | None) -> float:
             words = text_words(text)
             if not words:
                 return float(1 / (1 + np.exp(-bias)))
-            scores = np.fromiter(map(word_score, words), np.float64, len(words))
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            scores = np.fromiter(map(seen.__getitem__, words), np.float64, len(words))
             starts = np.arange(0, len(words), run)
             sizes = np.diff(np.append(starts, len(words)))
             odds = np.add.reduceat(scores, starts) / np.maximum(sizes, run) + bias
