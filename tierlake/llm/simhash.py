@@ -139,10 +139,10 @@ def keep_one_per_group(
     keep = (
         groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
         .groupBy("group_fp")
-        .agg(F.min("fp").alias("kept_fp"), F.first("component_id").alias("kept_id"))
-        .select("kept_fp", "kept_id")
+        .agg(F.min("fp").alias("fp"), F.first("component_id").alias("id"))
     )
-    fp = free_name(docs, "fp")
-    marked = docs.withColumn(fp, fingerprint(F.col(text_col), shingle))
-    kept = marked.join(keep, marked[id_col].eqNullSafe(keep["kept_id"]) & (marked[fp] == keep["kept_fp"]), "left_semi")
-    return kept.dropDuplicates([id_col, fp]).drop(fp)
+    # As one column, in which null ids equal each other, the key shuffles texts
+    # once for both the join and the removal of repeated rows.
+    key = free_name(docs, "key")
+    marked = docs.withColumn(key, F.struct(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fp")))
+    return marked.join(keep.select(F.struct("id", "fp").alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
