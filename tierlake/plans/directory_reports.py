@@ -273,6 +273,36 @@ def type_trend(spark: SparkSession, root: str) -> DataFrame:
     return j.select("snapshot_date", "brewery_type", "brewery_count", change.cast("long").alias("change"))
 
 
+def market_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Per date after the first, country and state key: open breweries, and
+    those that opened or closed there since the date before.
+
+    Each open brewery counts on its date and once more, as the one before, on
+    the next, so one grouping compares both dates without a self-join.
+    """
+    df = _snap(spark, root).select("brewery_id", "snapshot_date", "landed_at", "record_id", "brewery_type", "country", "state")
+    open_types = tables.brewery_types(spark, root).where("is_open").select(F.col("brewery_type").alias("type"))
+    dates = snap.date_index(df)
+    places = (
+        snap.chosen_rows(df)
+        .withColumn("type", type_key("brewery_type"))
+        .join(open_types, "type", "left_semi")
+        .join(dates, "snapshot_date")
+        .select("brewery_id", location_key("country").alias("country"), location_key("state").alias("state"), "idx")
+    )
+    now, before = F.lit(1).alias("now"), F.lit(0).alias("before")
+    both = places.select("*", now, before).unionByName(
+        places.withColumn("idx", F.col("idx") + 1).select("*", F.lit(0).alias("now"), F.lit(1).alias("before"))
+    )
+    moves = both.groupBy("brewery_id", "country", "state", "idx").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    counts = moves.where("idx > 0").groupBy("idx", "country", "state").agg(
+        F.sum("now").alias("open_count"),
+        F.sum(F.greatest(F.col("now") - F.col("before"), F.lit(0))).alias("opened"),
+        F.sum(F.greatest(F.col("before") - F.col("now"), F.lit(0))).alias("closed"),
+    )
+    return counts.join(dates, "idx").select("snapshot_date", "country", "state", "open_count", "opened", "closed")
+
+
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
     df = _snap(spark, root).select("snapshot_date", "landed_at")
     delay_us = F.unix_micros("landed_at") - F.unix_date("snapshot_date").cast("long") * 86_400_000_000

@@ -98,7 +98,9 @@ def read_refined(spark: SparkSession, silver_path: str, location_keys: Sequence[
     )
     keys = [DATE, "refresh", *location_keys]
     table = storage.read_partitioned(spark, f"{silver_path}/table", keys, {DATE: "date"})
-    return table.join(current, [DATE, "refresh"], "left_semi").drop("refresh")
+    # A step adds one name; as plain values they keep the scan out of older folders.
+    names = [r[0] for r in current.select("refresh").distinct().collect()]
+    return table.where(F.col("refresh").isin(names)).join(current, [DATE, "refresh"], "left_semi").drop("refresh")
 
 
 def merge_current(
@@ -153,6 +155,13 @@ def merge_current(
     return spark.read.parquet(f"{state_path}/current/v={version}")
 
 
+def _history(spark: SparkSession, state_path: str, step: int) -> DataFrame:
+    """The history after a step: its open versions, and those closed up to then."""
+    steps = spark.read.parquet(f"{state_path}/history")
+    counts = (F.col("step") == step) | ((F.col("step") < step) & (F.col("open") == 0))
+    return steps.where(counts).drop("step", "open")
+
+
 def merge_history(
     spark: SparkSession,
     source: DataFrame,
@@ -170,8 +179,9 @@ def merge_history(
     then extends open versions, closes those that changed or vanished
     (valid_to is the next snapshot date), and numbers new versions after the
     brewery's highest (the open version is always the highest). Steps write
-    a new versioned folder and then the ledger, so a stopped step leaves no
-    trace and a restart resumes.
+    a new folder, with the versions they closed and all open ones, and then the
+    ledger, so a stopped step leaves no trace and a restart resumes. Versions
+    closed earlier stay where they are.
     """
     from pyspark.sql import Window
 
@@ -199,7 +209,7 @@ def merge_history(
             source.where(F.col(DATE).isin(chunk)).select(BREWERY, DATE, "landed_at", "record_id", *attrs)
         ).select(BREWERY, DATE, *attrs, F.lit(False).alias("seed"), F.lit(None).cast("date").alias("seed_from"))
         if version:
-            state = spark.read.parquet(f"{state_path}/history/v={version}")
+            state = _history(spark, state_path, version)
             seeds = state.where(F.col("valid_to").isNull()).select(
                 BREWERY, F.col("last_date").alias(DATE), *attrs, F.lit(True).alias("seed"),
                 F.col("valid_from").alias("seed_from"),
@@ -207,7 +217,6 @@ def merge_history(
             top = state.groupBy(BREWERY).agg(F.max("version").alias("top"))
             rows = rows.unionByName(seeds).join(top, BREWERY, "left")
         else:
-            state = None
             rows = rows.withColumn("top", F.lit(None).cast("int"))
         rows = rows.join(idx, DATE).withColumns({f"p_{c}": F.lag(c).over(w) for c in [*attrs, "idx"]})
         starts = F.when(F.col("seed"), F.lit(0)).otherwise(
@@ -227,16 +236,15 @@ def merge_history(
         touched = grouped.join(nxt, "last_idx", "left").select(
             BREWERY, F.col("version").cast("int").alias("version"), "valid_from", "valid_to", "last_date", "a.*"
         )
-        new_state = touched.select(*cols)
-        if state is not None:
-            new_state = state.where(F.col("valid_to").isNotNull()).select(*cols).unionByName(new_state)
         version += 1
-        new_state.write.mode("overwrite").parquet(f"{state_path}/history/v={version}")
+        touched.select(*cols, F.col("valid_to").isNull().cast("int").alias("open")).write.mode("overwrite").partitionBy(
+            "open"
+        ).parquet(f"{state_path}/history/step={version}")
         spark.createDataFrame([(chunk[-1], version)], f"{DATE} date, version bigint").write.mode("append").parquet(
             ledger_path
         )
         prev_date = chunk[-1]
     if not version:
         raise ValueError("no snapshots to merge")
-    out = spark.read.parquet(f"{state_path}/history/v={version}")
+    out = _history(spark, state_path, version)
     return out.withColumn("is_current", F.col("valid_to").isNull())

@@ -23,6 +23,7 @@ from tierlake.operators.checks import require_rows
 from tierlake.operators.pages import FeedCut
 from tierlake.sources import storage
 from tierlake.sources.documents import document_records, read_document_files
+from tierlake.sources.workspace import new_area
 
 
 def now_utc() -> datetime:
@@ -219,30 +220,31 @@ def publish_gold(
     """Count the source by type and location (and extra keys) and replace the
     three gold tables, one data file each, all stamped with one created_at.
 
-    The finest table is written first and the two others are summed from it
-    as read back, so the source is aggregated once. Raises
-    ReconciliationError, after writing, if any table does not sum to the
-    source's rows per extra key.
+    The finest counts go to the work folder first and all three tables are
+    written from there, so the source is aggregated once. Raises
+    ReconciliationError, before any table is replaced, if the counts do not
+    sum to the source's rows per extra key.
     """
     run_ts = run_ts or now_utc()
     require_rows(source, "silver layer")
     stamp = F.lit(run_ts).alias("created_at")
     tables = count_tables(source, config.type_col, config.location_cols, config.count_col, extra_keys)
-    fine_path = config.gold("by_type_location")
-    storage.write_single_file(tables["by_type_location"].select("*", stamp), fine_path)
-    fine = spark.read.parquet(fine_path)
-    out = {"by_type_location": fine}
-    coarse = {
+    staged = new_area(spark, "gold-counts")
+    tables["by_type_location"].write.parquet(staged)
+    fine = spark.read.parquet(staged)
+    check = reconcile(source, {"by_type_location": fine}, config.count_col, extra_keys)
+    if not check.where(~F.col("matches")).isEmpty():
+        raise ReconciliationError("the gold counts do not sum to the silver row count")
+    keys_of = {
+        "by_type_location": [*extra_keys, config.type_col, *config.location_cols],
         "by_location": [*extra_keys, *config.location_cols],
         "by_type": [*extra_keys, config.type_col],
     }
-    for name, keys in coarse.items():
+    out = {}
+    for name, keys in keys_of.items():
         t = fine.groupBy(*keys).agg(F.sum(config.count_col).cast("long").alias(config.count_col))
         storage.write_single_file(t.select("*", stamp), config.gold(name))
         out[name] = spark.read.parquet(config.gold(name))
-    check = reconcile(source, out, config.count_col, extra_keys)
-    if not check.where(~F.col("matches")).isEmpty():
-        raise ReconciliationError("a gold table does not sum to the silver row count")
     return out
 
 
