@@ -4,10 +4,11 @@ import datetime as dt
 import json
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.operators.aggregates import LOCATION, with_location_keys
-from tierlake.plans import feed_reports, history, layer_reports
+from tierlake.plans import directory_reports, feed_reports, history, jobs, layer_reports
 from tierlake.plans.jobs import LakeConfig, publish_gold, reconcile
 from tierlake.sources import tables
 
@@ -159,3 +160,35 @@ def test_redone_date_drops_locations_that_left_it(spark, sf001, tmp_area):
     assert out.where(F.col("country") == "elsewhere").count() == 0
     assert out.count() == source.count()
     assert out.select(*cols).exceptAll(with_location_keys(source)).count() == 0
+
+
+def test_later_history_steps_leave_closed_versions_in_place(spark, tmp_area):
+    dates = [dt.date(2026, 1, 5) + dt.timedelta(weeks=i) for i in range(3)]
+    names = [("a", "x", "y", "y"), ("b", "z", "z", "z")]
+    rows = [(n[0], d, dt.datetime(2026, 2, 1), i * 10 + j, n[i + 1]) for i, d in enumerate(dates) for j, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "brewery_id string, snapshot_date date, landed_at timestamp, record_id long, name string")
+    found = history.merge_history(spark, df, tmp_area, ["name"], dates_per_step=2, stop_after_steps=1)
+    closed = {f for f in found.where("valid_to is not null").inputFiles() if "open=0" in f}
+    found = history.merge_history(spark, df, tmp_area, ["name"], dates_per_step=2)
+    assert closed and closed <= set(found.inputFiles())
+    assert {(r.brewery_id, r.version, r.name, r.valid_from, r.valid_to) for r in found.collect()} == {
+        ("a", 1, "x", dates[0], dates[1]), ("a", 2, "y", dates[1], None), ("b", 1, "z", dates[0], None),
+    }
+
+
+def test_stamps_hold_the_run_time(spark, sf0001):
+    for report, column in ((directory_reports.processed_stamp, "processed_at"), (directory_reports.created_stamp, "created_at")):
+        got = report(spark, sf0001, T)
+        assert got.where(F.col(column) == F.lit(T)).count() == got.count() > 0
+
+
+def test_gold_tables_stay_if_the_counts_are_wrong(spark, tmp_area, monkeypatch):
+    config = LakeConfig(tmp_area)
+    fields = ", ".join(f"{c} string" for c in (config.type_col, *config.location_cols))
+    source = spark.createDataFrame([("micro",) + ("a",) * len(config.location_cols)] * 3, fields)
+    publish_gold(spark, source, config, T)
+    count = jobs.count_tables
+    monkeypatch.setattr(jobs, "count_tables", lambda df, *a: count(df.limit(2), *a))
+    with pytest.raises(jobs.ReconciliationError):
+        publish_gold(spark, source, config, T)
+    assert spark.read.parquet(config.gold("by_type")).first()[config.count_col] == 3
