@@ -63,6 +63,29 @@ def test_licences(spark):
     assert {r.doc_id: r.licences for r in licences.scan_licences(df).collect()} == {**texts, None: []}
 
 
+def test_common_licences(spark):
+    bsd = " ".join(licences.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    later = " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        bsd + " Neither the name of Google Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.": ["BSD-3-Clause"],
+        free + "General Public License" + later.format(2): ["GPL-2.0-or-later"],
+        free + "Lesser General Public License" + later.format("2.1"): ["LGPL-2.1-or-later"],
+        free + "Affero General Public License" + later.format(3): ["AGPL-3.0-or-later"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n\nWords.\n" + free + "Lesser General Public License" + later.format("2.1"): ["LGPL-2.1-only"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n": ["GPL-3.0-only"],
+        "Apache License\n  Version 2.0, January 2004\n": ["Apache-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        licences.SENTENCES["unlicense-grant"]: ["Unlicense"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR mit */": ["GPL-2.0-or-later", "MIT"],
+        "Grains is dual-licensed under MIT or Apache-2.0.": ["Apache-2.0", "MIT"],
+        "Released under GPLv3+.": ["GPL-3.0-or-later"], "This is not licensed under the MIT License.": [],
+    }
+    df = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    assert {r.doc_id: r.licences for r in licences.scan_licences(df).collect()} == texts
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = np.random.default_rng(2)
     words = ["".join(rng.choice(list("abcdeotns"), 5)) for _ in range(300)]
