@@ -86,6 +86,16 @@ def test_common_licences(spark):
     assert {r.doc_id: r.licences for r in licences.scan_licences(df).collect()} == texts
 
 
+def test_wrapped_licences(spark):
+    grant, notice = licences.SENTENCES["mit-grant"], "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+    wrapped = grant.replace("in the Software", "in the\nSoftware").replace('(the "', '(the\n"') + "\n\n" + notice.replace("of the ", "of the\n")
+    texts = {"Copyright 2020 A. Person\n" + wrapped: ["MIT"]}
+    texts |= {sign + wrapped.replace("\n", "\n" + sign): ["MIT"] for sign in ("-- ", ";; ", "% ", "> ", "REM ", "dnl ", " * ")}
+    texts["A heading\nReleased under the MIT License\nMore words"] = ["MIT"]
+    df = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    assert {r.doc_id: r.licences for r in licences.scan_licences(df).collect()} == texts
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = np.random.default_rng(2)
     words = ["".join(rng.choice(list("abcdeotns"), 5)) for _ in range(300)]

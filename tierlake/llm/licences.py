@@ -187,11 +187,11 @@ def pattern(wording: str) -> str:
 
 def word_stream(text: Column) -> Column:
     """Lower-case words, each followed by a space, or by a line feed where a
-    sentence or line ends."""
+    sentence or line ends. Signs and words that begin comment lines go."""
     text = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"(?<=[0-9])\+", " or later")
     text = F.regexp_replace(F.concat(text, F.lit("\n")), r"[.;:!?]['\")\]\u201d\u2019]*(?=\s)|[\u3002\uff01\uff1f\uff1b\uff1a]", "\n")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    return F.regexp_replace(text, r"^\s+|\s*\n\s*", "\n")
+    return F.regexp_replace(text, r"(?:^|\s*\n)\s*(?:(?:rem|dnl)\s+)*", "\n")
 
 
 def known_sentences(text: Column) -> Column:
