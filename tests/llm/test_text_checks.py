@@ -118,6 +118,23 @@ def test_classifiers_on_held_out_texts(spark):
         assert untaught.where("p > 0.5").count() == 0
 
 
+def toxic_found(spark, texts, toxic, held):
+    """Whether each held-out text is scored toxic by a model trained on the texts."""
+    model = toxicity.train(texts, np.array(toxic))
+    df = spark.createDataFrame(list(enumerate(held)), "id int, text string")
+    return [r.p >= 0.5 for r in df.select("id", model.score(F.col("text")).alias("p")).orderBy("id").collect()]
+
+
+def test_rare_toxic_words_are_learned(spark):
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdeotns"), 6)) for _ in range(500)]
+    rude = ["".join(rng.choice(list("fghijklmpqruvwxyz"), 8)) for _ in range(20)]
+    texts = [" ".join([*rng.choice(words, 30), *([rude[i % 20]] if i < 380 else [])]) for i in range(2000)]
+    held = [" ".join([*rng.choice(words, 30), *([rude[i]] if i < 20 else [])]) for i in range(100)]
+    found = toxic_found(spark, texts, [int(i < 380) for i in range(2000)], held)
+    assert np.mean(found[:20]) > 0.9 and np.mean(found[20:]) < 0.1
+
+
 @pytest.fixture(scope="module")
 def table():
     return pieces.read_pieces()

@@ -22,6 +22,9 @@ from tierlake.llm.groups import landed
 
 # Words whose scores a Python worker remembers before it starts afresh.
 REMEMBERED = 500_000
+# Training texts that a subword must be met in to be learned, however many there
+# are; one met in fewer could only memorise them.
+LEAST_TEXTS = 5
 # Runs of a text that are pooled for its score, so that length alone never adds up to toxicity.
 STRONGEST = 8
 
@@ -119,7 +122,7 @@ def train(
     met, ends = np.zeros(buckets, np.int64), np.append(gram_at, len(grams))
     for words in np.split(ids, starts[first_run[1:]]):
         met[np.unique(np.concatenate([grams[ends[w] : ends[w + 1]] for w in np.unique(words)]))] += 1
-    common = met >= max(5, len(docs) // 100)
+    common = met >= LEAST_TEXTS
     used = common[grams]
     grams, gram_word = grams[used], gram_word[used]
 
@@ -144,10 +147,11 @@ def train(
         d_gram = np.bincount(grams, (d_word_odds / lengths)[gram_word], buckets) * common
         grads = (d_gram[:, None] * softmax, d_odds @ run_vec, np.array([d_odds.sum()]))
         # One step size for all embeddings: what tells many texts apart moves
-        # far, what tells a few apart hardly moves.
+        # far, what tells a few apart hardly moves. Steps shrink towards the end,
+        # or all odds would keep swinging around the best ones.
         for param, grad, m, rate in zip((table, softmax, bias), grads, moments, (2.0, 0.05, 0.1)):
             m += 0.2 * (grad - m)
-            param -= rate * m / (np.abs(m).max() + 1e-12)
+            param -= rate * (1 - (step - 1) / steps) * m / (np.abs(m).max() + 1e-12)
     return ToxicityModel((table @ softmax).astype(np.float32), float(bias[0]), run)
 
 
