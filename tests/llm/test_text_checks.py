@@ -135,6 +135,19 @@ def test_rare_toxic_words_are_learned(spark):
     assert np.mean(found[:20]) > 0.9 and np.mean(found[20:]) < 0.1
 
 
+def test_toxic_terms_are_found_in_text_without_spaces(spark):
+    rng = np.random.default_rng(4)
+    signs, term = [chr(0x4E00 + i) for i in range(300)], "\u9f98\u9f99\u9f9a"
+
+    def text(toxic):
+        return "".join([*rng.choice(signs, 60), *([term] if toxic else []), *rng.choice(signs, 30)])
+
+    found = toxic_found(spark, [text(i % 3 == 0) for i in range(600)], [int(i % 3 == 0) for i in range(600)], [text(i < 30) for i in range(100)])
+    assert np.mean(found[:30]) > 0.9 and np.mean(found[30:]) < 0.1
+    assert b"".join(toxicity.text_words("x" * 32 + " y")) == b"x" * 32 + b"y"
+    assert toxicity.text_words("0123456789" * 4) == [b"01234567890123456789012345678901", b"678901234567890123456789"]
+
+
 @pytest.fixture(scope="module")
 def table():
     return pieces.read_pieces()

@@ -25,20 +25,28 @@ REMEMBERED = 500_000
 # Training texts that a subword must be met in to be learned, however many there
 # are; one met in fewer could only memorise them.
 LEAST_TEXTS = 5
+# Bytes of a word; longer ones, as in scripts without spaces, are cut into
+# overlapping parts of that length, which count as words.
+LONGEST = 32
 # Runs of a text that are pooled for its score, so that length alone never adds up to toxicity.
 STRONGEST = 8
 
 
 def subwords(word: bytes, buckets: int) -> list[int]:
     """Hash buckets of a word and its n-grams of 3 to 5 bytes."""
-    marked = b"<" + word[:64] + b">"
+    marked = b"<" + word + b">"
     grams = [marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
     return [zlib.crc32(g) % buckets for g in (word, *grams)]
 
 
 def text_words(text: bytes | str | None) -> list[bytes]:
+    """Lower-case words of a text, long ones in parts that overlap by half."""
     text = text or b""
-    return (text.encode("utf-8") if isinstance(text, str) else text).lower().split()
+    words = (text.encode("utf-8") if isinstance(text, str) else text).lower().split()
+    if len(max(words, key=len, default=b"")) <= LONGEST:
+        return words
+    half = LONGEST // 2
+    return [w[i : i + LONGEST] for w in words for i in range(0, max(1, len(w) - half), half if len(w) > LONGEST else LONGEST)]
 
 
 class WordScores(dict):
