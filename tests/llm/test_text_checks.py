@@ -148,6 +148,18 @@ def test_toxic_terms_are_found_in_text_without_spaces(spark):
     assert toxicity.text_words("0123456789" * 4) == [b"01234567890123456789012345678901", b"678901234567890123456789"]
 
 
+def test_mild_toxicity_throughout_a_long_text_adds_up(spark):
+    df = spark.createDataFrame([(n, "word " * 8 * n) for n in (1, 8, 800)], "runs int, text string")
+
+    def scores(odds):
+        model = toxicity.ToxicityModel(np.ones(1, np.float32), odds - 1.0, 8)
+        return [r.p for r in df.select("runs", model.score(F.col("text")).alias("p")).orderBy("runs").collect()]
+
+    one, short, long = scores(-3)
+    assert one < short < 0.5 < long
+    assert max(scores(-6)) < 0.1
+
+
 @pytest.fixture(scope="module")
 def table():
     return pieces.read_pieces()

@@ -4,7 +4,8 @@ A word's vector is the mean of the vectors of its byte n-grams and of the word
 itself, so a misspelling never seen in training shares most of its vector with
 the word it comes from. Words are averaged over short runs, since a few words
 make a long text toxic, and each run goes through a linear softmax. A text's
-log-odds pool those of its runs by log-sum-exp. Embeddings and softmax are
+log-odds pool those of all its runs by log-sum-exp, less a share for their
+number, in training as in scoring. Embeddings and softmax are
 trained jointly by gradient descent in numpy, on a bounded sample.
 """
 
@@ -28,8 +29,8 @@ LEAST_TEXTS = 5
 # Bytes of a word; longer ones, as in scripts without spaces, are cut into
 # overlapping parts of that length, which count as words.
 LONGEST = 32
-# Runs of a text that are pooled for its score, so that length alone never adds up to toxicity.
-STRONGEST = 8
+# Power of a text's number of runs that its pooled odds are divided by, so that length alone hardly adds up to toxicity.
+LENGTH_POWER = 0.5
 
 
 def subwords(word: bytes, buckets: int) -> list[int]:
@@ -87,8 +88,9 @@ class ToxicityModel:
             starts = np.arange(0, len(words), run)
             sizes = np.diff(np.append(starts, len(words)))
             odds = np.add.reduceat(scores, starts) / np.maximum(sizes, run) + bias
-            strongest = np.sort(odds)[-STRONGEST:]
-            return float(1 / (1 + np.exp(-np.clip(np.logaddexp.reduce(strongest), -50, 50))))
+            top = odds.max()
+            pooled = top + np.log(np.exp(odds - top).sum()) - LENGTH_POWER * np.log(len(odds))
+            return float(1 / (1 + np.exp(-np.clip(pooled, -50, 50))))
 
         @F.pandas_udf("double")
         def scored(texts: pd.Series) -> pd.Series:
@@ -125,7 +127,8 @@ def train(
     first_run = np.flatnonzero(np.diff(owner, prepend=-1))
     docs = owner[first_run]
     y = np.asarray(toxic, np.float64)[docs]
-    doc_run = np.repeat(np.arange(len(docs)), np.diff(np.append(first_run, len(owner))))
+    doc_runs = np.diff(np.append(first_run, len(owner)))
+    doc_run = np.repeat(np.arange(len(docs)), doc_runs)
     # Buckets met in few texts could only memorise those texts; they stay zero.
     met, ends = np.zeros(buckets, np.int64), np.append(gram_at, len(grams))
     for words in np.split(ids, starts[first_run[1:]]):
@@ -149,7 +152,7 @@ def train(
         top = np.maximum.reduceat(odds, first_run)
         pulls = np.exp(odds - top[doc_run])
         total = np.add.reduceat(pulls, first_run)
-        p = 1 / (1 + np.exp(-(top + np.log(total))))
+        p = 1 / (1 + np.exp(-(top + np.log(total) - LENGTH_POWER * np.log(doc_runs))))
         d_odds = ((p - y) / len(y))[doc_run] * pulls / total[doc_run]
         d_word_odds = np.bincount(ids, d_odds[word_run], len(lengths)) / run
         d_gram = np.bincount(grams, (d_word_odds / lengths)[gram_word], buckets) * common
