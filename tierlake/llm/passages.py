@@ -1,19 +1,17 @@
-"""Removal of passages that repeat across documents, by suffix trees.
-
-The word suffixes of all documents form one tree in which every node of depth
-`window` below which two documents lie is a repeated passage. The tree is
-built top-down and breadth-first, and only where it can hold such nodes:
-
-1. Prefixes: every window has one anchor, the word sequence of length
-   `prefix` with the least hash in it, so equal windows have equal anchors.
-   Suffixes are split by these prefixes. A prefix that one document alone has
-   holds no repeat, and its subtree is not built.
-2. Subtrees: below shared prefixes the windows are followed down to depth
-   `window`. A node is named by the fingerprint of its path (two
-   polynomials of its word hashes), so it is built by grouping, which merges a hot passage inside
-   each task before the shuffle.
-3. A node belongs to the smallest document below it. In every other document
-   its words are removed.
+"""Removal of passages that repeat across documents, by fingerprints of windows.
+
+A run of `window` words that two documents share is a repeated passage. Windows
+are compared in two steps, so that few of them are shuffled:
+
+1. Anchors: every window has one anchor, the word sequence of length `prefix`
+   with the least hash in it, so equal windows have equal anchors. A window
+   whose anchor one document alone has cannot repeat and is left out.
+2. Windows: the others are named by fingerprints (two polynomials of their word
+   hashes) and grouped by them, which merges a hot passage inside each task
+   before the shuffle.
+
+A passage belongs to the smallest document that has it. In every other document
+its words are removed.
 """
 
 from __future__ import annotations
