@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm import (
+    codes,
     decontaminate,
+    fill_middle,
     licences,
     passages,
     personal_data,
     pieces,
     quality,
+    shards,
     simhash,
     toxicity,
     vectors,
@@ -108,3 +111,38 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document's sentences state."""
     return licences.scan_licences(load_table(spark, root, "documents"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, by digest, with
+    the digest of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(load_table(spark, root, "documents"), plain_percent=10, spm_percent=20)
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards whose row counts differ by one at most."""
+    dealt = shards.even_shards(load_table(spark, root, "documents").select("doc_id", "text"), shards=40)
+    text = F.coalesce("text", F.lit(""))
+    return dealt.select(
+        "doc_id",
+        shards.text_bytes(F.col("text")).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector in 8 bytes, with the error that this makes."""
+    return codes.compress_vectors(load_table(spark, root, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
