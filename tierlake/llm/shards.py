@@ -151,6 +151,7 @@ def even_shards(docs: DataFrame, shards: int = 40, blocks: int = 16, text_col: s
     )
 
     # Files that lose no row stay as they are; the others are written again.
+    # Only the rows that move are shuffled.
     overlaps = F.col("moves") & (F.col("first") < F.col("before") + F.col("rows")) & (F.col("end") > F.col("before"))
     files = landed(
         writers.join(pieces, "home").groupBy("writer", "home", "before").agg(F.bool_or(overlaps).alias("loses")), "writers"
@@ -159,10 +160,11 @@ def even_shards(docs: DataFrame, shards: int = 40, blocks: int = 16, text_col: s
     dealt = (
         arrived.join(files, "writer")
         .join(pieces.withColumnRenamed("home", "at"), inside)
-        .select("doc", "shard", (F.col("first_slot") + position - F.col("first")).alias("slot"), "loses")
+        .select("doc", "shard", (F.col("first_slot") + position - F.col("first")).alias("slot"), "loses", "moves")
     )
     path = new_area(spark, "shards")
-    rewritten = dealt.where("loses").drop("loses")
-    rewritten.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
-    both = dealt.where("not loses").drop("loses").unionByName(spark.read.schema(rewritten.schema).parquet(path))
+    kept, lost = dealt.where("not loses"), dealt.where("loses")
+    rewritten = lost.where("not moves").unionByName(lost.where("moves").hint("rebalance", "shard")).drop("loses", "moves")
+    rewritten.write.partitionBy("shard").parquet(path)
+    both = kept.drop("loses", "moves").unionByName(spark.read.schema(rewritten.schema).parquet(path))
     return both.select("doc.*", F.col("shard").alias(free_name(docs, "shard")), F.col("slot").alias(free_name(docs, "slot")))
