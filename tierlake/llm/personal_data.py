@@ -3,7 +3,8 @@ before them adjust their score.
 
 Everything is a column expression of built-in functions. Positions are code
 points, the end exclusive. The patterns never rescan a run they have failed
-on, so they take linear time also on very long texts.
+on, and running positions are folded in blocks, so that also very long texts
+with very many matches take nearly linear time.
 """
 
 from __future__ import annotations
@@ -79,9 +80,9 @@ KINDS = (
     ),
     Kind(
         "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
+        r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
         "",
-        lambda m: F.when(F.length(_digits(m)).between(14, 19), luhn(m)).otherwise(False),
+        luhn,
         0.7,
         "card|visa|credit|debit|pay",
     ),
@@ -107,25 +108,71 @@ KINDS = (
 BASE = ("email", "ip", "card", "phone")
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of the value, which is worked out only once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state before each item, an int that starts at 0 and that step moves
+    on by one item.
+
+    Appending to an array copies it, so the items are folded block by block,
+    each of about the square root of their number.
+    """
+
+    def noted(state: Column, kind: str) -> Column:
+        return F.struct(state.alias("state"), F.array().cast(f"array<{kind}>").alias("out"))
+
+    def in_block(state: Column, block: Column) -> Column:
+        def add(done: Column, item: Column) -> Column:
+            out = F.concat(done["out"], F.array(done["state"]))
+            return F.struct(step(done["state"], item).alias("state"), out.alias("out"))
+
+        return F.aggregate(block, noted(state, "int"), add)
+
+    def folded(given: Column) -> Column:
+        length = F.greatest(F.ceil(F.sqrt(F.size(given))), F.lit(1)).cast("int")
+
+        def add(done: Column, start: Column) -> Column:
+            return _bound(
+                in_block(done["state"], F.slice(given, start, length)),
+                lambda b: F.struct(b["state"].alias("state"), F.concat(done["out"], F.array(b["out"])).alias("out")),
+            )
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(given), F.lit(1)), length)
+        return F.flatten(F.aggregate(starts, noted(F.lit(0), "array<int>"), add)["out"])
+
+    return _bound(items, folded)
+
+
 def _kind_spans(text: Column, kind: Kind, rank: int, reach: int) -> Column:
     """Confirmed spans of one kind. Positions come from the lengths of the
     matches and of the text between them."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    between = F.split(text, kind.pattern)
-    blank = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, match: string>>").alias("out"))
-
-    def place(done: Column, i: Column) -> Column:
-        start = done["at"] + F.length(F.get(between, i))
-        match = F.get(found, i)
-        return F.struct(
-            (start + F.length(match)).alias("at"),
-            F.concat(done["out"], F.array(F.struct(start.alias("start"), match.alias("match")))).alias("out"),
+    # The text behind the last match is a piece without one.
+    pieces = F.arrays_zip(F.split(text, kind.pattern).alias("between"), found.alias("match"))
+    # No match is shorter than this, so few of them fit before another.
+    earlier = reach // 4 + 1
+
+    def spans(pieces: Column) -> Column:
+        at = _running(pieces, lambda at, p: at + F.length(p["between"]) + F.coalesce(F.length(p["match"]), F.lit(0)))
+        numbered = F.transform(
+            F.arrays_zip(pieces.alias("piece"), at.alias("at")),
+            lambda p, i: F.struct(
+                (p["at"] + F.length(p["piece"]["between"])).alias("start"), p["piece"]["match"].alias("match"), i.alias("i")
+            ),
         )
+        confirmed = F.filter(numbered, lambda m: F.when(m["match"].isNull(), False).otherwise(kind.confirm(m["match"])))
+        return F.transform(confirmed, lambda m: scored(m, before(pieces, m["i"])))
 
-    placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), blank, place)["out"]
+    def before(pieces: Column, i: Column) -> Column:
+        """The last characters before match i, a little more than `reach`."""
+        some = F.slice(pieces, F.greatest(i - earlier, F.lit(0)) + 1, F.least(i, F.lit(earlier)))
+        texts = F.transform(some, lambda p: F.concat(F.right(p["between"], F.lit(reach)), p["match"]))
+        return F.right(F.concat(F.array_join(texts, ""), F.get(pieces, i)["between"]), F.lit(reach))
 
-    def scored(m: Column) -> Column:
-        before = F.substr(text, F.greatest(m["start"] - reach, F.lit(0)) + 1, F.least(m["start"], F.lit(reach)))
+    def scored(m: Column, before: Column) -> Column:
         near = F.lower(before).rlike(rf"\b(?:{kind.context})")
         return F.struct(
             m["start"].alias("start"),
@@ -135,9 +182,10 @@ def _kind_spans(text: Column, kind: Kind, rank: int, reach: int) -> Column:
             (F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)).alias("score"),
         )
 
-    spans = F.transform(F.filter(placed, lambda m: kind.confirm(m["match"])), scored)
     hinted = text.contains(kind.hint) if kind.hint else F.lit(True)
-    return F.when(hinted & (F.regexp_instr(text, F.lit(kind.pattern)) > 0), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(hinted & (F.regexp_instr(text, F.lit(kind.pattern)) > 0), _bound(pieces, spans)).otherwise(
+        F.array().cast(f"array<{SPAN}>")
+    )
 
 
 def personal_spans(text: Column, min_score: float = 0.5, reach: int = 60) -> Column:
@@ -161,16 +209,30 @@ def span_list(spans: Column) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; what
     overlaps a span before it goes with that one. Null text stays null."""
-
-    def cut(done: Column, s: Column) -> Column:
-        before = F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        piece = F.when(s["start"] >= done["at"], F.concat(before, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], F.array(piece)).alias("out"))
-
-    blank = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(spans, blank, cut, lambda done: F.concat(F.array_join(done["out"], ""), F.substr(text, done["at"] + 1)))
-    )
+    # Reading a position of a text means counting up to it, so it is cut up first.
+    length = 1000
+    parts = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{length}}}"), F.lit(0))
+
+    def cut(given: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            low = F.floor(start / length).cast("int")
+            some = F.slice(given["parts"], low + 1, F.floor(end / length).cast("int") - low + 1)
+            return F.substr(F.array_join(some, ""), start % length + 1, end - start)
+
+        def piece(s: Column) -> Column:
+            mark = F.concat(F.lit("<"), s["span"]["kind"], F.lit(">"))
+            return F.when(s["span"]["start"] >= s["at"], F.concat(between(s["at"], s["span"]["start"]), mark)).otherwise("")
+
+        last = F.greatest(F.element_at(given["done"], -1), F.element_at(given["spans"], -1)["end"])
+        pieces = F.transform(F.arrays_zip(given["spans"].alias("span"), given["done"].alias("at")), piece)
+        return F.concat(F.array_join(pieces, ""), between(last, F.length(text)))
+
+    def replaced(spans: Column) -> Column:
+        done = _running(spans, lambda at, s: F.greatest(at, s["end"]))
+        given = F.struct(parts.alias("parts"), spans.alias("spans"), done.alias("done"))
+        return F.when(F.size(spans) == 0, text).otherwise(_bound(given, cut))
+
+    return _bound(spans, replaced)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
