@@ -26,16 +26,15 @@ SCHEMA = "page int, status int, body string, fetched_at timestamp"
 FORMAT = "paged_json"
 
 
-def _source_class():
-    """The DataSource class, built here so tasks receive it by value."""
+def page_fetcher():
+    """The function that fetches one page, built here so tasks receive it by
+    value: (url, page, per_page, timeout) to (page, status, body, fetched_at)."""
     import datetime as dt
     import os
     import urllib.error
     import urllib.parse
     import urllib.request
 
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
     def fetch(url: str, page: int, per_page: int, timeout: float):
         now = dt.datetime.now(dt.timezone.utc)
         if url.startswith("file://"):
@@ -61,6 +60,15 @@ def _source_class():
         except (urllib.error.URLError, TimeoutError, OSError):
             return page, None, None, now
 
+    return fetch
+
+
+def _source_class():
+    """The DataSource class, built here so tasks receive it by value."""
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+    fetch = page_fetcher()
+
     class PageRange(InputPartition):
         def __init__(self, pages):
             super().__init__(pages)
