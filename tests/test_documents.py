@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.functions.json import json_kind
@@ -39,15 +40,36 @@ def test_object_document_and_text_of_elements(spark):
     ]
 
 
+def _schema(d):
+    return sorted(map(tuple, documents.infer_schema(documents.document_records(d)).collect()))
+
+
+@pytest.mark.parametrize(
+    "content, fields",
+    [
+        ('[{"a":""},{"a":3}]', {"a": "string"}),
+        ('[{"a":{}}]', {"a": "struct<>"}),
+        ("[1,2]", {}),
+        ('[{"a":{"b":""}},{"a":{"b":3,"c":[]}}]', {"a": "struct<b:string,c:array<string>>"}),
+        ('[{"a":[1,2.5]},{"a":null}]', {"a": "array<double>"}),
+        ('[{"a":{"b":1}},{"a":[1]}]', {"a": "string"}),
+        ('{"a b, c: STRING":{"user-id":true}}', {"a b, c: STRING": "struct<user-id:boolean>"}),
+        ('[{"a":1,"a":2}]', {"a": "bigint"}),
+    ],
+)
+def test_inferred_types(spark, content, fields):
+    assert dict(_schema(docs(spark, [content]))) == fields
+
+
 def test_schema_inference_merges_like_a_json_reader(spark):
     d = docs(spark, ['[{"z":1,"a":null,"m":"1.5","q":{"x":[1]}},{"z":2.5,"a":null,"m":2}]'])
-    schema = documents.infer_schema(spark, documents.document_records(d))
+    schema = _schema(d)
     assert schema == [("a", "string"), ("m", "string"), ("q", "struct<x:array<bigint>>"), ("z", "double")]
 
 
 def test_schema_inference_reports_corrupt_documents(spark):
     d = docs(spark, ['[{"b": true, "t": ["x"], "o": {"k": 1, "j": "s"}}]', "not json"])
-    schema = documents.infer_schema(spark, documents.document_records(d))
+    schema = _schema(d)
     assert schema == [
         ("_corrupt_record", "string"), ("b", "boolean"), ("o", "struct<j:string,k:bigint>"), ("t", "array<string>"),
     ]
@@ -55,7 +77,7 @@ def test_schema_inference_reports_corrupt_documents(spark):
 
 def test_schema_keeps_whole_fractions_and_key_case(spark):
     d = docs(spark, ['[{"r": 1.0, "City": "a"}, {"r": 2.0, "city": 1}]'])
-    schema = documents.infer_schema(spark, documents.document_records(d))
+    schema = _schema(d)
     assert schema == [("City", "string"), ("city", "bigint"), ("r", "double")]
 
 
@@ -88,7 +110,7 @@ def test_schema_matches_the_json_reader(spark, data_dir):
         contents = [r.content for r in rows.collect()]
         reader = spark.read.json(spark.sparkContext.parallelize(contents, len(contents)))
         want = sorted((f.name, f.dataType.simpleString()) for f in reader.schema.fields)
-        assert documents.infer_schema(spark, documents.document_records(rows)) == want
+        assert _schema(rows) == want
 
 
 def test_document_files_read_whole(spark, tmp_area):

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.geo import valid_coordinates
 from tierlake.functions.text import (
     fold_accents,
     location_key,
@@ -29,6 +30,8 @@ from tierlake.functions.web import url_host
 from tierlake.operators import geo, matching, quality, sketches, snapshots as snap
 from tierlake.operators.aggregates import LOCATION, count_by, rollup_counts, with_location_keys
 from tierlake.operators.checks import describe_schema, preview, row_counts
+from tierlake.operators.nearest import nearest_neighbours
+from tierlake.operators.spelling import similar_names
 from tierlake.sources import tables
 from tierlake.sources.workspace import new_area
 
@@ -410,3 +413,19 @@ def predicted_types(spark: SparkSession, root: str, model_path: str | None = Non
         known.withColumnRenamed("label_type", "_t"), "_t", "left_anti"
     )
     return classify.predict(model, unlabelled).select("record_id", "predicted_type")
+
+
+def nearest_open(spark: SparkSession, root: str, count: int = 5) -> DataFrame:
+    """For every current brewery, the nearest others that are open."""
+    df = snap.chosen_rows(_current(spark, root, "brewery_id", "snapshot_date", "landed_at", "record_id", "brewery_type", "latitude", "longitude"))
+    points = df.where(valid_coordinates()).select("brewery_id", "latitude", "longitude", type_key("brewery_type").alias("t")).checkpoint()
+    types = tables.brewery_types(spark, root).where("is_open").select(F.col("brewery_type").alias("t"))
+    return nearest_neighbours(points, points.join(types, "t", "left_semi"), count, id_col="brewery_id")
+
+
+def misspelled_places(spark: SparkSession, root: str) -> DataFrame:
+    """Location keys one typing slip away from another key of the same level."""
+    levels = F.explode(F.create_map(*[x for c in ("country", "state", "city") for x in (F.lit(c), location_key(c))]))
+    keys = tables.snapshots(spark, root).select(levels.alias("level", "key")).where("key is not null")
+    counted = keys.groupBy("level", "key").agg(F.count(F.lit(1)).alias("records"))
+    return similar_names(counted, "key", "records", "level")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tierlake.functions.json import object_entries, variant_kind
 from tierlake.operators import sketches
 from tierlake.operators.pages import FeedCut, classify_bodies, distinct_responses, explode_records
-from tierlake.plans.jobs import ingest_bronze
-from tierlake.sources import storage, tables
+from tierlake.plans.jobs import ingest_bronze, read_bronze
+from tierlake.sources import tables
 from tierlake.sources.workspace import new_area
 
 RESPONSE_COLS = ("response_id", "run_id", "attempt", "page", "status")
@@ -187,10 +187,9 @@ def feed_archive_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_lines_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write every run's records as JSON Lines and read the lines back: run_id, record."""
-    records = FeedCut(_pages(spark, root)).records()
     path = path or new_area(spark, "raw_lines")
-    storage.write_json_lines(records, path, "record", partition_by=["run_id"])
-    return storage.read_json_lines(spark, path, "record", {"run_id": "bigint"})
+    ingest_bronze(_pages(spark, root), path)
+    return read_bronze(spark, path)
 
 
 def page_size_quantiles(spark: SparkSession, root: str) -> DataFrame:

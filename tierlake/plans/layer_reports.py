@@ -41,8 +41,7 @@ def document_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def document_schema(spark: SparkSession, root: str) -> DataFrame:
     records = documents.document_records(_docs(spark, root), keep=["file_id"])
-    rows = documents.infer_schema(spark, records)
-    return spark.createDataFrame(rows, "field string, data_type string")
+    return documents.infer_schema(records)
 
 
 def document_corruption(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
