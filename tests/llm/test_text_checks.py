@@ -148,6 +148,20 @@ def test_toxic_terms_are_found_in_text_without_spaces(spark):
     assert toxicity.text_words("0123456789" * 4) == [b"01234567890123456789012345678901", b"678901234567890123456789"]
 
 
+def test_long_texts_teach(spark):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdeotns"), 6)) for _ in range(500)]
+
+    def text(i):
+        return " ".join(w for _ in range(40) for w in (*rng.choice(words, 10), *(["snollygoster"] if i % 3 == 0 else [])))
+
+    df = spark.createDataFrame([(i, text(i), int(i % 3 == 0)) for i in range(400)], "doc_id int, text string, toxic int")
+    model = toxicity.fit(df.where("doc_id < 300"), df, max_chars=1000)
+    held = df.where("doc_id >= 300").withColumn("p", model.score(F.col("text"))).collect()
+    assert min(len(r.text) for r in held) > 1000
+    assert np.mean([(r.p >= 0.5) == r.toxic for r in held]) > 0.95
+
+
 def test_mild_toxicity_throughout_a_long_text_adds_up(spark):
     df = spark.createDataFrame([(n, "word " * 8 * n) for n in (1, 8, 800)], "runs int, text string")
 

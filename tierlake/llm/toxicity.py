@@ -29,6 +29,8 @@ LEAST_TEXTS = 5
 # Bytes of a word; longer ones, as in scripts without spaces, are cut into
 # overlapping parts of that length, which count as words.
 LONGEST = 32
+# Passages that a long text is taught by.
+PASSAGES = 10
 # Power of a text's number of runs that its pooled odds are divided by, so that length alone hardly adds up to toxicity.
 LENGTH_POWER = 0.5
 
@@ -144,19 +146,18 @@ def train(
     moments = [np.zeros_like(p) for p in (table, softmax, bias)]
 
     for step in range(1, steps + 1):
-        # The two classes' softmax is a logistic function of one difference.
-        sums = [np.bincount(gram_word, column[grams], len(lengths)) for column in table.T]
-        word_vec = np.stack(sums, axis=1) / lengths[:, None]
-        run_vec = np.add.reduceat(word_vec[ids], starts) / run
-        odds = run_vec @ softmax + bias
+        # The two classes' softmax is a logistic function of one difference. All
+        # is linear up to there, so each subword's share of it is added up.
+        word_odds = np.bincount(gram_word, (table @ softmax)[grams], len(lengths)) / lengths
+        odds = np.add.reduceat(word_odds[ids], starts) / run + bias
         top = np.maximum.reduceat(odds, first_run)
         pulls = np.exp(odds - top[doc_run])
         total = np.add.reduceat(pulls, first_run)
         p = 1 / (1 + np.exp(-(top + np.log(total) - LENGTH_POWER * np.log(doc_runs))))
         d_odds = ((p - y) / len(y))[doc_run] * pulls / total[doc_run]
         d_word_odds = np.bincount(ids, d_odds[word_run], len(lengths)) / run
-        d_gram = np.bincount(grams, (d_word_odds / lengths)[gram_word], buckets) * common
-        grads = (d_gram[:, None] * softmax, d_odds @ run_vec, np.array([d_odds.sum()]))
+        d_gram = np.bincount(grams, (d_word_odds / lengths)[gram_word], buckets)
+        grads = (d_gram[:, None] * softmax, d_gram @ table, np.array([d_odds.sum()]))
         # One step size for all embeddings: what tells many texts apart moves
         # far, what tells a few apart hardly moves. Steps shrink towards the end,
         # or all odds would keep swinging around the best ones.
@@ -175,18 +176,26 @@ def fit(
     max_texts: int = 4000,
     max_chars: int = 20_000,
 ) -> ToxicityModel:
-    """Train on about max_texts labelled documents, drawn by a hash of the id
-    from those of at most max_chars characters. That bounds what reaches the
-    Spark driver; scoring covers whole texts of any length.
+    """Train on about max_texts labelled documents, drawn by a hash of the id.
+    Longer texts than max_chars characters are taught by passages from all over
+    the text, max_chars in all. That bounds what reaches the Spark driver;
+    scoring covers whole texts of any length.
 
     Rows with a null id, text or label teach nothing.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     share = min(1.0, max_texts / max(1, known.count()))
     drawn = landed(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))), "drawn-labels")
+    text = F.col(text_col)
+    apart = (F.length(text) - max_chars // PASSAGES) / (PASSAGES - 1)
+    passages = F.transform(
+        F.sequence(F.lit(0), F.lit(PASSAGES - 1)),
+        lambda i: F.substr(text, F.floor(i * apart).cast("int") + 1, F.lit(max_chars // PASSAGES)),
+    )
+    taught = F.when(F.length(text) <= max_chars, text).otherwise(F.array_join(passages, " "))
     rows = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .where(F.length("text") <= max_chars)
+        docs.where(text.isNotNull())
+        .select(F.col(id_col).alias("id"), taught.alias("text"))
         .join(drawn, "id")
         .orderBy("id", "text")
         .limit(2 * max_texts)
