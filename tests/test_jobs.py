@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+from dataclasses import replace
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.aggregates import LOCATION, with_location_keys
 from tierlake.plans import directory_reports, feed_reports, history, jobs, layer_reports
-from tierlake.plans.jobs import LakeConfig, publish_gold, reconcile
-from tierlake.sources import tables
+from tierlake.plans.jobs import LakeConfig, publish_gold, publish_silver, reconcile
+from tierlake.sources import storage, tables
 
 T = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -192,3 +194,20 @@ def test_gold_tables_stay_if_the_counts_are_wrong(spark, tmp_area, monkeypatch):
     with pytest.raises(jobs.ReconciliationError):
         publish_gold(spark, source, config, T)
     assert spark.read.parquet(config.gold("by_type")).first()[config.count_col] == 3
+
+
+def test_gold_is_published_past_damaged_silver_files(spark, tmp_area):
+    rows = [("micro", "x", "a", "p"), ("micro", "x", "a", "q"), ("nano", "x", "b", "r"), ("nano", "x", "c", "r")]
+    silver = spark.createDataFrame(rows, "brewery_type string, country string, state string, city string")
+    config = LakeConfig(root=tmp_area)
+    storage.write_partitioned(silver, config.silver, list(config.location_cols))
+    # Files are damaged on purpose, one place at a time, so each is tried as the first.
+    left = {"p": 1, "q": 1, "r": 2}
+    for city in ("p", "q"):
+        for file in Path(config.silver).glob(f"*/*/city={city}/*.parquet"):
+            file.write_bytes(b"no table")
+        del left[city]
+        got = publish_silver(spark, config)["by_location"].groupBy("city").agg(F.sum("brewery_count")).collect()
+        assert dict(map(tuple, got)) == left
+    with pytest.raises(Exception, match="FAILED_READ_FILE|CANNOT_READ|not a Parquet|Checksum"):
+        publish_silver(spark, replace(config, skip_unreadable=False))

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.functions.json import record_fields
 from tierlake.operators.aggregates import LOCATION, count_tables, with_location_keys
@@ -32,7 +33,11 @@ def now_utc() -> datetime:
 
 @dataclass(frozen=True)
 class LakeConfig:
-    """Where the layers live and which columns carry the keys."""
+    """Where the layers live and which columns carry the keys.
+
+    With skip_unreadable, gold tables are published from the silver files that
+    can be read, rather than not at all.
+    """
 
     root: str
     location_cols: tuple[str, ...] = LOCATION
@@ -41,6 +46,7 @@ class LakeConfig:
     gold_prefix: str = "breweries"
     gold_tables: tuple[str, ...] = field(default=("by_location", "by_type", "by_type_location"))
     bronze_format: str = "text"
+    skip_unreadable: bool = True
 
     @property
     def bronze(self) -> str:
@@ -265,5 +271,19 @@ def refresh(spark: SparkSession, pages: DataFrame, config: LakeConfig, run_ts: d
     require_rows(records, "bronze layer")
     refined = refine_records(records, run_ts, config.location_cols, keep=["run_id"])
     storage.write_partitioned(refined, config.silver, list(config.location_cols))
-    silver = storage.read_partitioned(spark, config.silver, list(config.location_cols))
-    return publish_gold(spark, silver, config, run_ts, extra_keys=["run_id"])
+    return publish_silver(spark, config, run_ts, extra_keys=["run_id"], schema=refined.schema)
+
+
+def publish_silver(
+    spark: SparkSession,
+    config: LakeConfig,
+    run_ts: datetime | None = None,
+    extra_keys: Sequence[str] = (),
+    schema: StructType | None = None,
+) -> dict[str, DataFrame]:
+    """Publish the gold tables from the silver table as it is stored. Its
+    schema, if known, saves a look at its files."""
+    silver = storage.read_partitioned(
+        spark, config.silver, list(config.location_cols), skip_unreadable=config.skip_unreadable, schema=schema
+    )
+    return publish_gold(spark, silver, config, run_ts, extra_keys)

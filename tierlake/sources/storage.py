@@ -81,19 +81,31 @@ def write_partitioned(
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, keys: Sequence[str], key_types: dict[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    key_types: dict[str, str] | None = None,
+    skip_unreadable: bool = False,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read a partitioned table with its keys typed as given (strings by
-    default) instead of inferred from the folder names."""
+    default) instead of inferred from the folder names.
+
+    With skip_unreadable, files that cannot be read are left out. The columns
+    then come from all readable files, since any one may be damaged; pass the
+    table's schema to save that look at every file.
+    """
     key_types = key_types or {}
-    inferred = spark.read.parquet(path).schema
+    skip = str(skip_unreadable).lower()
+    reader = spark.read.option("ignoreCorruptFiles", skip)
+    inferred = schema or reader.option("mergeSchema", skip).parquet(path).schema
     fields = [
         T.StructField(f.name, _KEY_TYPES[key_types.get(f.name, "string")], True)
         if f.name in keys
         else f
         for f in inferred.fields
     ]
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    return reader.option("mergeSchema", "false").schema(T.StructType(fields)).parquet(path)
 
 
 def write_single_file(df: DataFrame, path: str) -> None:
