@@ -75,3 +75,11 @@ def test_layer_jobs_need_their_input(spark, tmp_area):
         layer_reports.silver_refine(spark, tmp_area + "/no-such-root")
     with pytest.raises(FileNotFoundError):
         layer_reports.gold_publish(spark, tmp_area + "/no-such-root")
+
+
+def test_table_is_replaced_whole_but_not_by_nothing(spark, tmp_area):
+    path = f"{tmp_area}/table"
+    assert storage.replace_table(spark.range(0), path).count() == 0
+    assert storage.replace_table(spark.range(5), path).count() == 5
+    assert storage.replace_table(spark.read.parquet(path).where("id > 2"), path).count() == 2
+    assert storage.replace_table(spark.range(0), path).count() == 2

@@ -153,14 +153,18 @@ class FeedCut:
         """Records each kept page contributed: run_id, page, record_count."""
         return self.kept.select("run_id", "page", F.col("body_size").cast("long").alias("record_count"))
 
-    def records(self) -> DataFrame:
+    def records(self, runs: DataFrame | None = None) -> DataFrame:
         """Array elements of kept pages, in page order: run_id, page, pos,
-        brewery_id and record (the element as JSON text)."""
-        ids = self.kept.select("response_id", "run_id", "page")
+        brewery_id and record (the element as JSON text). With `runs`, only
+        the bodies of those run_ids are shuffled."""
+        kept, pages = self.kept, self.pages
+        if runs is not None:
+            kept, pages = (df.join(runs.select("run_id"), "run_id", "left_semi") for df in (kept, pages))
+        ids = kept.select("response_id", "run_id", "page")
         # De-duplicating before the join lets the partial aggregate drop
         # copies on the map side, so even a response landed a huge number of
         # times reaches the shuffle at most once per input partition.
-        bodies = distinct_responses(self.pages.select("response_id", "body"))
+        bodies = distinct_responses(pages.select("response_id", "body"))
         return explode_records(bodies.join(ids, "response_id"))
 
 

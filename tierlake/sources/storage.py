@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierlake.sources.workspace import new_area
+
 
 def require_input(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     """Raise FileNotFoundError when path does not exist, on any Hadoop file system."""
@@ -117,6 +119,26 @@ def write_single_file(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a table whole, or keep the old one if df has no rows.
+
+    The rows are complete in the work folder before the old table goes, so a
+    job that fails while computing them leaves it as it was, and df may read it.
+    """
+    spark = df.sparkSession
+    staged = new_area(spark, "staged")
+    df.write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    if rows.isEmpty():
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def data_files(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     """Number of data files a table's reader finds."""
     return len(spark.read.format(fmt).load(path).inputFiles())
