@@ -113,3 +113,16 @@ def test_vector_groups(spark):
         got = vectors.similar_vectors(df, pivots=9, block_rows=block_rows).select("vec_id", "n_links", "component_id").collect()
         assert sorted(map(tuple, got), key=repr) == sorted(want := list(want), key=repr)
     assert vectors.similar_vectors(df.limit(0)).count() == 0
+
+
+def test_pivots_are_used_only_where_they_spare_comparisons(spark):
+    rng = np.random.default_rng(6)
+    spread = rng.normal(size=(300, 64))
+    groups = rng.normal(size=(40, 64))[rng.integers(0, 40, 300)] + rng.normal(size=(300, 64)) * 0.01
+    assert len(vectors.useful_pivots(list(spread), 64, 0.37)) == 1
+    assert len(vectors.useful_pivots(list(groups), 64, 0.1)) == 64
+    # Each spread vector with a near copy.
+    rows = [(n, (spread[n // 2] + (n % 2) * 0.01).tolist(), 1) for n in range(600)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = vectors.similar_vectors(df, block_rows=100).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(n, 1, n - n % 2) for n in range(600)]

@@ -7,6 +7,11 @@ guest wherever a partner could be at home: by the triangle inequality only
 where d(x, pivot) <= d(x, home pivot) + 2r, and only where the plane halfway
 between the two pivots is within r. So all partners of a vector meet it in its
 home cell, and the cells are joined independently.
+
+Vectors that point in all directions alike are guests nearly everywhere. How
+often they are is measured on the sample, and where most cells would get a copy
+of most vectors, one pivot is used: as many pairs are compared then, but no
+vector is copied for further cells.
 """
 
 from __future__ import annotations
@@ -42,6 +47,28 @@ def sample_pivots(vectors: DataFrame, count: int) -> list[np.ndarray]:
     return [np.asarray(r["vector"], np.float64) for r in drawn]
 
 
+def _members(x: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that each vector is in, as a boolean matrix, and its home cell."""
+    d2 = np.maximum(0, 2 - 2 * x @ centres.T)
+    every, home = np.arange(len(x)), d2.argmin(axis=1)
+    near = d2[every, home]
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
+    inside = np.sqrt(d2) <= np.sqrt(near)[:, None] + 2 * reach
+    inside &= d2 - near[:, None] <= 2 * apart * reach + SLACK
+    inside[every, home] = True
+    return inside, home
+
+
+def useful_pivots(sample: list[np.ndarray], count: int, reach: float) -> np.ndarray:
+    """The first `count` vectors of the sample, scaled to length 1, or only the
+    first one if the others of the sample would be in over half of the cells."""
+    units = _unit(pd.Series(sample))
+    centres, others = units[:count], units[count:]
+    if len(others) and _members(others, centres, reach)[0].mean() > 0.5:
+        return centres[:1]
+    return centres
+
+
 def similar_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.93,
@@ -58,8 +85,8 @@ def similar_vectors(
     A vector links with nothing if it is null, empty, zero or holds null or
     non-finite components, or if its label is null; vectors of different
     lengths never link. Every row counts as a vector of its own, also where
-    rows or ids repeat. Equal vectors are compared once. At most `pivots`
-    vectors reach the Spark driver. Other columns are ignored.
+    rows or ids repeat. Equal vectors are compared once. At most four
+    times `pivots` vectors reach the Spark driver. Other columns are ignored.
     """
     rows = vectors.select(
         F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
@@ -72,29 +99,22 @@ def similar_vectors(
         "vector-kinds",
     )
 
+    reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + SLACK
     by_size: dict[int, list[np.ndarray]] = {}
-    for p in sample_pivots(kinds, pivots):
+    for p in sample_pivots(kinds, 4 * pivots):
         by_size.setdefault(len(p), []).append(p)
-    reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + SLACK
+    centres = {size: useful_pivots(sample, pivots, reach) for size, sample in by_size.items()}
 
     @F.pandas_udf("array<struct<cell: int, home: boolean>>")
     def cells(vectors: pd.Series) -> pd.Series:
         out: list[list[dict]] = [[{"cell": 0, "home": True}]] * len(vectors)
         sizes = vectors.map(len).to_numpy()
         for size in np.unique(sizes):
-            if size not in by_size:
+            if size not in centres:
                 continue
             at = np.flatnonzero(sizes == size)
-            centres = _unit(pd.Series(by_size[size]))
-            x = _unit(vectors.iloc[at])
-            d2 = np.maximum(0, 2 - 2 * x @ centres.T)
-            home = d2.argmin(axis=1)
-            near = d2[np.arange(len(at)), home]
-            apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
-            guest = np.sqrt(d2) <= np.sqrt(near)[:, None] + 2 * reach
-            guest &= d2 - near[:, None] <= 2 * apart * reach + SLACK
-            guest[np.arange(len(at)), home] = True
-            for i, row, own in zip(at, guest, home):
+            inside, home = _members(_unit(vectors.iloc[at]), centres[size], reach)
+            for i, row, own in zip(at, inside, home):
                 out[i] = [{"cell": int(c), "home": bool(c == own)} for c in np.flatnonzero(row)]
         return pd.Series(out)
 
