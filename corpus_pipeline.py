@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm import decontaminate, personal_data, pieces, quality, simhash
-from tierlake.llm.groups import free_name, landed
+from tierlake.llm.groups import free_name
+from tierlake.sources.workspace import landed
 from tierlake.sources.tables import load_table
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.geo import EARTH_RADIUS_KM
 from tierlake.operators.geo import near_pairs
-from tierlake.operators.matching import connected_components, fuzzy_clusters
+from tierlake.operators.components import connected_components
+from tierlake.operators.matching import fuzzy_clusters
 from tierlake.plans import directory_reports
 
 

@@ -2,9 +2,8 @@
 
 Fuzzy matching is an exact set-similarity join: candidate pairs must share
 a token in their prefix filter (tokens ordered rarest first), then each
-candidate is verified. Clusters are connected components found by
-iterative min-label propagation, with lineage cut by checkpoint() every
-round, so no group is ever gathered into one task or onto the driver.
+candidate is verified. Clusters are the connected components of the pairs, so
+no group is ever gathered into one task or onto the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.text import name_key
 from tierlake.operators.aggregates import LOCATION
+from tierlake.operators.components import connected_components
 
 
 def exact_name_duplicates(df: DataFrame, keys: Sequence[str] = LOCATION, id_col: str = "brewery_id") -> DataFrame:
@@ -58,35 +58,6 @@ def similar_pairs(
     return cand.where(inter * threshold_den >= union * threshold_num).select("a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every vertex of an undirected edge list (a, b) with the smallest
-    vertex of its component: columns id, component.
-
-    Each round gives every vertex the least label among itself and its
-    neighbours; rounds repeat until no label changes.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    labels = both.select(F.col("src").alias("id")).distinct().withColumn("component", F.col("id")).checkpoint()
-    while True:
-        offers = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "component"
-        )
-        new = (
-            labels.unionByName(offers)
-            .groupBy("id")
-            .agg(F.min("component").alias("component"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("component", "old"), "id").where(
-            F.col("component") != F.col("old")
-        )
-        if changed.isEmpty():
-            return new
-        labels = new
-
-
 def fuzzy_clusters(df: DataFrame, id_col: str = "brewery_id") -> DataFrame:
     """Clusters of two or more ids linked through similar names in one place
     (a null city is none, a null state or country is like any other):
