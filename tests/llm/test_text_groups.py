@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from tierlake.llm import groups, passages, simhash, vectors
+from tierlake.llm import passages, simhash, vectors
+from tierlake.operators.components import connected_components
 
 DOCS = "doc_id long, text string, fp string, id int"
 
@@ -68,7 +69,7 @@ def test_simhash_groups(spark):
 def test_hot_buckets_are_split_without_losing_links(spark):
     prints = spark.createDataFrame([((1 << i) | (1 << j),) for i in range(20) for j in range(i)], "fp long")
     links = simhash.near_links(prints, 4, block_rows=16)
-    assert groups.connected_components(links).select("component").distinct().count() == 1
+    assert connected_components(links).select("component").distinct().count() == 1
 
 
 def removed_by_hand(rows, window):

@@ -1,8 +1,5 @@
-"""Shared steps of the similarity operators: hot-group splitting, link
-forests and connected components.
-
-None of them gathers a group, the links or the components in one task or on
-the Spark driver.
+"""Shared steps of the similarity operators: hot-group splitting and link
+forests. Neither gathers a group or its links in one task or on the Spark driver.
 """
 
 from __future__ import annotations
@@ -13,8 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.sources.workspace import new_area
-
 
 def free_name(df: DataFrame, name: str) -> str:
     """name, lengthened until df has no column of that name in any case."""
@@ -24,14 +19,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def landed(df: DataFrame, name: str) -> DataFrame:
-    """Write df to the shared work folder and read it back, so that later
-    steps neither recompute it nor depend on an executor that may be lost."""
-    path = new_area(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def pair_blocks(rows: DataFrame, keys: Sequence[str], spread: Column, block_rows: int) -> DataFrame:
     """Deal each group of rows into tasks of bounded size that together hold
     every pair of the group.
@@ -80,42 +67,3 @@ def forest(
                 left = left[~found]
     empty = np.empty(0, dtype=np.int64)
     return np.concatenate([empty, *parents]), np.concatenate([empty, *children])
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Components of the undirected links (a, b): columns id and component,
-    the smallest id of the component. Ids without a link are left out.
-
-    Alternates large-star and small-star steps, which need about log(n)
-    rounds also on long chains. Each round's links are written to the shared
-    work folder, and only their count and checksum reach the driver.
-    """
-
-    def stamp(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = landed(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "links",
-    )
-    seen = stamp(edges)
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        roots = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (
-            large.join(roots, "a")
-            .where("b <> m")
-            .select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .unionByName(roots.withColumnRenamed("m", "b"))
-            .distinct()
-        )
-        edges = landed(small, "links")
-        now = stamp(edges)
-        if now == seen:
-            break
-        seen = now
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    )

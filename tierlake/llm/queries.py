@@ -21,9 +21,8 @@ from tierlake.llm import (
     vectors,
     warc,
 )
-from tierlake.llm.groups import landed
 from tierlake.sources.tables import load_table
-from tierlake.sources.workspace import new_area
+from tierlake.sources.workspace import landed, new_area
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.groups import free_name, landed
-from tierlake.sources.workspace import new_area
+from tierlake.llm.groups import free_name
+from tierlake.sources.workspace import landed, new_area
 
 # monotonically_increasing_id holds the writer above this many bits of row number.
 ROW_BITS = 33

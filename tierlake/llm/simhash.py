@@ -19,7 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.groups import connected_components, forest, free_name, landed, pair_blocks
+from tierlake.llm.groups import forest, free_name, pair_blocks
+from tierlake.operators.components import connected_components
+from tierlake.sources.workspace import landed
 
 BITS = 64
 

@@ -21,7 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.groups import connected_components, forest, landed, pair_blocks
+from tierlake.llm.groups import forest, pair_blocks
+from tierlake.operators.components import connected_components
+from tierlake.sources.workspace import landed
 
 # Rounding in the distances may reach this; it only adds guests.
 SLACK = 1e-6
