@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tierlake.llm import passages, simhash, vectors
 from tierlake.operators.components import connected_components
@@ -72,6 +73,13 @@ def test_hot_buckets_are_split_without_losing_links(spark):
     assert connected_components(links).select("component").distinct().count() == 1
 
 
+def test_fingerprints_are_never_gathered_on_the_driver(spark, tmp_area, capsys):
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(f"{tmp_area}/prints")
+    simhash.near_links(spark.read.parquet(f"{tmp_area}/prints"), 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def removed_by_hand(rows, window):
     first = {}
     split = [(i, (t or "").split()) for i, t in rows]

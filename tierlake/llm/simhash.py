@@ -82,6 +82,9 @@ def near_links(prints: DataFrame, radius: int, block_rows: int = 2048) -> DataFr
         ]
     )
     rows = prints.select("fp", F.explode(tables).alias("t")).select("fp", F.col("t.n").alias("n"), F.col("t.key").alias("key"))
+    # Spark takes the rows for as small as the file they come from, and would
+    # gather this many copies of each fingerprint on its driver to broadcast them.
+    rows = rows.hint("merge")
     buckets = (
         pair_blocks(rows, ["n", "key"], F.col("fp"), block_rows)
         .groupBy("n", "key", "block_a", "block_b")
@@ -124,9 +127,9 @@ def near_duplicate_groups(
     prints = landed(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fp")), "fingerprints")
     firsts = landed(prints.groupBy("fp").agg(F.min("id").alias("first")), "fingerprint-firsts")
     parts = connected_components(near_links(firsts.select("fp"), radius)).withColumnRenamed("id", "fp")
-    grouped = firsts.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    grouped = firsts.join(parts.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(names, "component"), "fp").select(
+    return prints.join(grouped.join(names.hint("merge"), "component").hint("merge"), "fp").select(
         F.col("id").alias(id_col), "fp", "component_id", F.col("component").alias("group_fp")
     )
 

@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps, which need about log(n)
     rounds also on long chains. Each round's links are written to the shared
-    work folder, and only their count and checksum reach the driver.
+    work folder, and only their count and checksum reach the driver: joins are
+    merged, since links take far more memory there than in their files.
     """
 
     def stamp(df: DataFrame) -> tuple:
@@ -29,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         roots = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (
-            large.join(roots, "a")
+            large.join(roots.hint("merge"), "a")
             .where("b <> m")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(roots.withColumnRenamed("m", "b"))
