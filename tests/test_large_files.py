@@ -78,6 +78,17 @@ def test_large_partitions_keep_several_files(spark, tmp_path):
     assert _rows(spark, path) == want and max(_files(spark, path)) == 2
 
 
+def test_each_piece_of_a_large_partition_is_a_file(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(8000).select((F.col("id") % 2).cast("string").alias("country"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.repartition(16).write.partitionBy("country").parquet(path)
+    sizes = compaction.partition_files(storage.read_partitioned(spark, path, ["country"]), ["country"]).collect()
+    target = max(r.bytes for r in sizes) // 7
+    table = compaction.compact_partitions(spark, path, ["country"], target_bytes=target)
+    got = {r.country: r.data_files for r in compaction.partition_files(table, ["country"]).collect()}
+    assert got == {r.country: -(-r.bytes // target) for r in sizes}
+
+
 @pytest.mark.parametrize("step", ["_replace", "staged", "done", "half"])
 def test_stop_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, step):
     path = str(tmp_path / "table")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.sources.storage import read_partitioned
@@ -49,11 +49,15 @@ def _replace(spark: SparkSession, staged: str, path: str, keys: Sequence[str]) -
     types = {f.name: f.dataType for f in spark.read.parquet(staged).schema.fields}
     rows = spark.read.parquet(staged)
     large = rows.where("_files > 1")
-    number = large.groupBy(*keys).agg(F.max("_files").alias("n")).agg(F.sum("n")).first()[0]
+    parts = large.groupBy(*keys).agg(F.max("_files").alias("_n"))
+    number = parts.agg(F.sum("_n")).first()[0]
     # A partition that should have one file is never split over tasks.
     laid_out = rows.where("_files = 1").repartition(*keys)
     if number:
-        laid_out = laid_out.unionByName(large.repartition(number, *keys, "_piece"))
+        # Each piece has a task of its own. The window holds a row per large partition.
+        first = F.sum("_n").over(Window.orderBy(*keys)) - F.col("_n")
+        placed = _on_keys(large, F.broadcast(parts.select(*keys, first.alias("_first"))), keys, "inner")
+        laid_out = laid_out.unionByName(placed.repartitionById(number, (F.col("_first") + F.col("_piece")).cast("int")).drop("_first"))
     writer = laid_out.select(*[c for c in types if c not in ("_files", "_piece")]).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
@@ -97,7 +101,10 @@ def compact_partitions(
     staged = new_area(spark, "compaction")
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = table.select("*", place.alias("_place"))
-    picked = _on_keys(rows, merged.select(*keys, "_files"), keys, "inner").withColumn("_piece", F.pmod("_place", "_files"))
+    # Broadcast, since there is one row per partition; else Spark would gather
+    # the table's rows in the few tasks that hold these.
+    wanted = F.broadcast(merged.select(*keys, "_files"))
+    picked = _on_keys(rows, wanted, keys, "inner").withColumn("_piece", F.pmod("_place", "_files"))
     picked.drop("_place").write.parquet(staged)
     counted = spark.read.parquet(staged).groupBy(*keys).agg(F.count(F.lit(1)).alias("found"))
     if not _on_keys(merged, counted, keys, "left").where(~F.col("found").eqNullSafe(F.col("record_count"))).isEmpty():
