@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tierlake.operators import compare
+from tierlake.operators import compare, nearest
 from tierlake.operators.nearest import nearest_neighbours
 from tierlake.operators.spelling import similar_names
 from tierlake.sources import storage
@@ -59,6 +59,16 @@ def test_nearest_points_equal_brute_force(spark, open_share):
             assert [j for j, _ in got.get(i, [])] == [j for _, j in near]
 
 
+def test_crowded_places_meet_few_points(spark):
+    def met(number):
+        rng = random.Random(4)
+        rows = [(i, 50 + rng.random() / 100, 10 + rng.random() / 100) for i in range(number)]
+        points = nearest._in_cubes(spark.createDataFrame(rows, "id long, latitude double, longitude double"), 22)
+        return nearest._candidates(points, points, 5, 22).count()
+
+    assert met(2000) < 6 * met(500)
+
+
 def test_differing_rows_read_one_partition(spark, tmp_area):
     a = spark.range(1000).select(
         F.when(F.col("id") % 10 > 0, (F.col("id") % 10).cast("string")).alias("place"), "id",
