@@ -150,4 +150,4 @@ def keep_one_per_group(
     # once for both the join and the removal of repeated rows.
     key = free_name(docs, "key")
     marked = docs.withColumn(key, F.struct(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fp")))
-    return marked.join(keep.select(F.struct("id", "fp").alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
+    return marked.join(keep.select(F.struct("id", "fp").alias(key)).hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
