@@ -37,6 +37,12 @@ def test_empty_array_has_no_elements(spark, tmp_path):
     assert read_array(spark, str(tmp_path / "empty.json")).count() == 0
 
 
+def test_only_two_passes_over_the_file(spark, tmp_path):
+    (tmp_path / "array.json").write_text(json.dumps(ELEMENTS))
+    plan = read_array(spark, str(tmp_path / "array.json"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 2
+
+
 KEYS = ["country", "city"]
 
 
