@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -55,3 +56,16 @@ def test_no_complete_run_gives_no_rows(spark, feeds):
     broken = pages.where("run_id in (3, 5)")
     assert directory.latest_directory(broken, runs).count() == 0
     assert directory.daily_counts(broken, runs).count() == 0
+
+
+def test_a_record_shown_again_after_a_newer_one_is_gone(spark, feeds):
+    pages, runs = feeds
+    day, start = (lambda n: dt.date(2026, 1, n)), dt.datetime(2026, 1, 9, tzinfo=dt.timezone.utc)
+    runs = spark.createDataFrame([(1, "north", day(1), start), (2, "south", day(3), start), (3, "south", day(5), start)], runs.schema)
+    bodies = {1: '[{"id": "a", "brewery_type": "micro"}]', 2: '[{"id": "a", "brewery_type": "bar"}]', 3: '[{"id": "b", "brewery_type": "new"}]'}
+    rows = [(run * 10 + n, run, 1, n + 1, 200, start, body) for run, kept in bodies.items() for n, body in enumerate((kept, "[]"))]
+    counts = directory.daily_counts(spark.createDataFrame(rows, pages.schema), runs)
+    got = sorted((r.day.day, r.brewery_type, r.brewery_count) for r in counts.collect())
+    assert got == [(1, "micro", 1), (2, "micro", 1), (3, "bar", 1), (4, "bar", 1), (5, "micro", 1), (5, "new", 1)]
+    # Records are not shuffled once for every day that shows them.
+    assert not re.search(r"hashpartitioning\(day#\d+, brewery_id", counts._jdf.queryExecution().executedPlan().toString())

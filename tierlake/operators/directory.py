@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tierlake.functions.geo import valid_coordinates
 from tierlake.functions.json import record_fields
 from tierlake.functions.text import strip_white, type_key
-from tierlake.operators.aggregates import LOCATION, count_by, with_location_keys
+from tierlake.operators.aggregates import LOCATION, with_location_keys
 from tierlake.operators.pages import FeedCut
+from tierlake.sources.workspace import landed
 
 _JSON_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 #: Greatest is newest.
@@ -49,7 +50,7 @@ def latest_directory(pages: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     run it comes from. Coordinates are numbers also where the feed sends text."""
     cut = FeedCut(pages)
     last = F.max_by(F.struct(*RUN_ORDER), F.struct(*RUN_ORDER)).alias("last")
-    runs = complete_runs(cut, fetch_runs).groupBy("feed").agg(last).select("feed", "last.*")
+    runs = landed(complete_runs(cut, fetch_runs).groupBy("feed").agg(last).select("feed", "last.*"), "latest-runs")
     fields = ["name", "brewery_type", "city", "state", "country"]
     records = _records(cut, runs, [*fields, "latitude", "longitude"])
     newest = records.groupBy("brewery_id").agg(_newest(["feed", "run_id", *fields, "latitude", "longitude"]))
@@ -63,7 +64,9 @@ def daily_counts(pages: DataFrame, fetch_runs: DataFrame, count_col: str = "brew
     of a complete run. A feed shows its latest complete run until the next one,
     so days without one leave no hole.
 
-    Records are repeated only for the days that their run stands in for.
+    A brewery is counted by the span of days its record is shown, not day by
+    day. Only where the runs of several feeds show it at once do single days
+    decide which record is the newest.
     """
     cut = FeedCut(pages)
     runs = complete_runs(cut, fetch_runs)
@@ -72,11 +75,37 @@ def daily_counts(pages: DataFrame, fetch_runs: DataFrame, count_col: str = "brew
     following = F.lead("logical_date").over(Window.partitionBy("feed").orderBy("logical_date"))
     # The end of the series is one value, which Spark works out once.
     end = runs.select(F.max("logical_date")).scalar()
-    until = shown.withColumn("until", F.coalesce(F.date_sub(following, 1), end)).drop("feed").checkpoint()
+    until = shown.withColumn("until", F.coalesce(F.date_sub(following, 1), end)).drop("feed").where("logical_date is not null")
+    until = landed(until, "shown-runs")
     fields = ["brewery_type", *LOCATION]
     keyed = with_location_keys(_records(cut, until, fields))
-    daily = keyed.withColumn("day", F.explode(F.sequence("logical_date", "until")))
-    return count_by(daily.groupBy("day", "brewery_id").agg(_newest(fields)).select("day", "newest.*"), ["day", *fields], count_col)
+    once = keyed.groupBy("brewery_id", *RUN_ORDER, "until").agg(_newest(fields))
+
+    by_run = Window.partitionBy("brewery_id").orderBy(*RUN_ORDER)
+    shown_before = F.max("until").over(by_run.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("logical_date")
+    shown_after = F.lead("logical_date").over(by_run) <= F.col("until")
+    days = F.transform(F.sequence("logical_date", "until"), lambda day: F.struct(day.alias("first"), day.alias("last")))
+    span = F.array(F.struct(F.col("logical_date").alias("first"), F.col("until").alias("last")))
+    shared = F.coalesce(shown_before, F.lit(False)) | F.coalesce(shown_after, F.lit(False))
+    spans = once.withColumn("shared", shared).select(
+        "brewery_id", *RUN_ORDER, "newest", F.inline(F.when(F.col("shared"), days).otherwise(span))
+    )
+    listed = spans.groupBy("brewery_id", "first", "last").agg(F.max_by("newest", F.struct(*RUN_ORDER)).alias("newest"))
+    return _by_day(listed.select("first", "last", "newest.*"), fields, count_col)
+
+
+def _by_day(spans: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
+    """Spans of days (first, last) counted per day and keys, from where each begins and ends."""
+    ends = F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("change")),
+    )
+    changes = spans.select(*keys, F.inline(ends)).groupBy(*keys, "day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    counts = changes.select(
+        *keys, "day", F.date_sub(F.lead("day").over(by_day), 1).alias("last"), F.sum("change").over(by_day).alias(count_col)
+    )
+    return counts.where(F.col(count_col) > 0).select(F.explode(F.sequence("day", "last")).alias("day"), *keys, count_col)
 
 
 def master_records(records: DataFrame, types: DataFrame) -> DataFrame:
