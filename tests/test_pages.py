@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tierlake.operators.pages import FeedCut
 
@@ -123,3 +124,20 @@ def test_a_restarted_run_without_records_drops_its_old_ones(spark, tmp_area):
     ingest_bronze(spark.createDataFrame(first, schema), tmp_area + "/b")
     ingest_bronze(spark.createDataFrame([*first[:2], (5, 5, 2, 1, 429, "{}", at)], schema), tmp_area + "/b")
     assert [(r.run_id, r.record) for r in read_bronze(spark, tmp_area + "/b").collect()] == [(6, '{"id":"b"}')]
+
+
+def test_an_ingest_is_one_folder_and_leaves_other_runs_alone(spark, tmp_area):
+    from pathlib import Path
+
+    from tierlake.plans.jobs import ingest_bronze, read_bronze
+
+    # Records made up for the test.
+    first = feed(spark, [(200, '[{"id": "a,b", "record": null}, "x, y"]'), (200, "[]")])
+    others = first.withColumns({"run_id": F.col("run_id") + 1, "response_id": F.col("response_id") + 1000})
+    ingest_bronze(first.unionByName(others), tmp_area + "/b")
+    before = {p: p.stat().st_mtime_ns for p in Path(tmp_area, "b").rglob("part-*")}
+    ingest_bronze(feed(spark, [(200, '[{"id": "c"}]'), (200, "[]")]), tmp_area + "/b")
+    assert len(list(Path(tmp_area, "b").glob("*=*"))) == 2
+    assert before == {p: p.stat().st_mtime_ns for p in before}
+    got = sorted((r.run_id, json.loads(r.record)) for r in read_bronze(spark, tmp_area + "/b").where("record like '{%'").collect())
+    assert got == [(1, {"id": "c"}), (2, {"id": "a,b", "record": None})]

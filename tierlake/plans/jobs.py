@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.functions.json import record_fields
+from tierlake.functions.json import field_text, record_fields
 from tierlake.operators.aggregates import LOCATION, count_tables, with_location_keys
 from tierlake.operators.checks import require_rows
 from tierlake.operators.pages import FeedCut
@@ -98,36 +98,67 @@ def ledger_path(bronze_path: str) -> str:
     return f"{bronze_path.rstrip('/')}_runs"
 
 
+def _snapshot_lines(records: DataFrame) -> DataFrame:
+    """Each record as a line of JSON that also says where it was served."""
+    place = [F.lit('{"run_id":'), "run_id", F.lit(',"page":'), "page", F.lit(',"pos":'), "pos"]
+    return records.select(F.concat(*place, F.lit(',"record":'), F.coalesce("record", F.lit("null")), F.lit("}")).alias("line"))
+
+
+def _snapshot_records(lines: DataFrame) -> DataFrame:
+    """The records of such lines, their text as it was written."""
+    parts = F.split("line", ",", 4)
+
+    def after(name: str, part: int) -> Column:
+        return F.substring(parts[part], len(name) + 1, 2**31 - 1)
+
+    text = after('"record":', 3)
+    found = lines.select(
+        *[c for c in lines.columns if c != "line"],
+        after('{"run_id":', 0).cast("bigint").alias("run_id"),
+        after('"page":', 1).cast("int").alias("page"),
+        after('"pos":', 2).cast("int").alias("pos"),
+        F.left(text, F.length(text) - 1).alias("record"),
+    )
+    return found.withColumn("brewery_id", field_text("record", "id"))
+
+
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Raw records (run_id, record) of every run whose latest ingest kept a page."""
-    latest = spark.read.parquet(ledger_path(bronze_path)).groupBy("run_id").agg(F.max_by("kept_pages", "ingest").alias("kept"))
-    lines = storage.read_json_lines(spark, bronze_path, "record", {"run_id": "bigint"})
-    return lines.join(latest.where("kept > 0").select("run_id"), "run_id", "left_semi")
+    """Raw records (run_id, record) of every run as its latest ingest left it."""
+    latest = spark.read.parquet(ledger_path(bronze_path)).groupBy("run_id").agg(
+        F.max("ingest").alias("ingest"), F.max_by("kept_pages", "ingest").alias("kept")
+    )
+    lines = storage.read_json_lines(spark, bronze_path, "line", {"ingest": "bigint"})
+    current = latest.where("kept > 0").select("run_id", "ingest")
+    return _snapshot_records(lines).join(current, ["run_id", "ingest"], "left_semi").select("run_id", "record")
 
 
 def ingest_bronze(pages: DataFrame, bronze_path: str, on_truncated: str = "keep") -> IngestResult:
-    """Cut every run's landed responses at its end page and write each run's
-    raw snapshot as JSON Lines (one record per line, every field and null
-    kept), replacing that run's previous snapshot. Failed runs write nothing.
+    """Cut every run's landed responses at its end page and write the runs' raw
+    snapshots as JSON Lines (one record per line, every field and null kept).
+    They replace those runs' previous snapshots. Failed runs write nothing.
+
+    Each ingest has one folder, however many runs it holds, and a ledger names
+    each run's latest ingest. So other runs' snapshots stay untouched, and
+    readers skip the replaced ones, which stay on disk.
 
-    The write reads the bodies once. The returned records are lazy: a later
-    action recomputes them from the landed responses (the cut's light
-    tables are already checkpointed) instead of every ingest paying for a
-    second full copy of the snapshot.
+    The returned records are read back from the snapshots.
 
     on_truncated='raise' refuses to write when any run ended on an error
     reply (such as a rate-limit reply with a JSON body); the default keeps
     the pages before it, as the feed itself does.
     """
+    spark = pages.sparkSession
     cut = FeedCut(pages)
     if on_truncated == "raise" and not cut.runs.where(F.col("outcome") == "truncated").isEmpty():
         raise TruncatedFeedError("a run's feed ended on an error reply")
-    records = cut.records()
-    storage.write_json_lines(records, bronze_path, "record", partition_by=["run_id"])
-    # Written last: a run that now keeps no page writes no records, and only
-    # this entry says that its earlier snapshot no longer counts.
-    ingested = cut.runs.select("run_id", "kept_pages", F.lit(time.time_ns()).alias("ingest"))
+    ingest = time.time_ns()
+    path = f"{bronze_path.rstrip('/')}/ingest={ingest}"
+    storage.write_json_lines(_snapshot_lines(cut.records()), path, "line")
+    # Written last: only this entry makes the new snapshots count, also that of
+    # a run that now keeps no page and so wrote no records.
+    ingested = cut.runs.select("run_id", "kept_pages", F.lit(ingest).alias("ingest"))
     ingested.write.mode("append").parquet(ledger_path(bronze_path))
+    records = _snapshot_records(storage.read_json_lines(spark, path, "line"))
     return IngestResult(records=records, page_counts=cut.page_counts(), runs=cut.runs)
 
 
