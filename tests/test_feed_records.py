@@ -84,3 +84,25 @@ def test_schema_listing(spark, sf001):
     assert rows[0].column_name == "record_id" and rows[-1].column_name == "landed_at"
     assert {r.data_type for r in rows} == {"bigint", "date", "string", "double", "timestamp"}
     assert all(r.nullable for r in rows)
+
+
+def test_bodies_of_runs_never_restarted_are_not_shuffled(spark, tmp_area, monkeypatch):
+    # Responses made up for the test; only run 7 has a second attempt.
+    pages = spark.range(4000).selectExpr(
+        "id AS response_id", "id % 500 AS run_id", "if(id % 500 = 7 AND id > 2000, 2, 1) AS attempt", "int(id / 500) + 1 AS page",
+        "200 AS status", "timestamp '2026-01-05 10:00:00' AS fetched_at", """concat('["', sha2(string(id), 512), '"]') AS body""",
+    )
+    pages.write.parquet(tmp_area + "/feed_pages.parquet")
+    plans, ingest = [], feed_reports.ingest_bronze
+
+    def watched(pages, path):
+        plans.append(pages._jdf.queryExecution().executedPlan().toString())
+        return ingest(pages, path)
+
+    monkeypatch.setattr(feed_reports, "ingest_bronze", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        feed_reports.resumed_runs(spark, tmp_area)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
